@@ -1,0 +1,27 @@
+"""Size-checked broadcast joins.
+
+A dimension side is broadcast only after counting it: below the bound every
+executor gets a copy and the large side joins without a shuffle; above it the
+side is left alone and Spark plans a shuffled join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a side may hold and still be broadcast; small rows (ids, names, headers).
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Cache ``df`` and mark it for broadcast when it has at most ``max_rows`` rows.
+
+    The count reads at most ``max_rows + 1`` rows, so checking a large side
+    stays cheap.
+    """
+    cached = df.cache()
+    n = cached.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(cached)
+    return cached
