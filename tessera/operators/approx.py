@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from tessera.operators.analytics import municipal_enrolment
 from tessera.operators.sizing import broadcast_if_small
+from tessera.shipping import ship_by_value
+
+ship_by_value(__name__)
 
 
 def distinct_schools_by_state(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -39,9 +39,15 @@ def _pos(name: str) -> str:
     return f"_pos_{name}"
 
 
-def decode_lines(lines: DataFrame, releases: DataFrame) -> DataFrame:
+def charsets_for(releases: DataFrame) -> DataFrame:
+    """``(archive, charset)``, marked for broadcast after a size check."""
+    return broadcast_if_small(archive_charsets(releases).select("archive", "charset"))
+
+
+def decode_lines(lines: DataFrame, releases: DataFrame, charsets: DataFrame | None = None) -> DataFrame:
     """Attach each line's charset and its decoded text (null when undecodable)."""
-    charsets = broadcast_if_small(archive_charsets(releases).select("archive", "charset"))
+    if charsets is None:
+        charsets = charsets_for(releases)
     return lines.join(charsets, "archive", "left").withColumn(
         "text", F.regexp_replace(decode_bytes("line", "charset"), "\r$", "")
     )
@@ -80,13 +86,14 @@ def classify_lines(lines: DataFrame, releases: DataFrame, columns=None, dedupe:
     Callers that keep one row per school anyway can skip it and save a shuffle.
     """
     base = lines.select(*LINE_KEYS, "line")
+    charsets = charsets_for(releases)
     # Headers come from line 1 rows only; replayed headers collapse in the grouping.
-    header_rows = decode_lines(base.filter(F.col("line_no") == 1), releases)
+    header_rows = decode_lines(base.filter(F.col("line_no") == 1), releases, charsets)
     headers = broadcast_if_small(chunk_headers(header_rows, columns))
     body = base.filter(F.col("line_no") != 1)
     if dedupe:
         body = body.dropDuplicates(LINE_KEYS)
-    data = decode_lines(body, releases).withColumn("fields", split_fields("text"))
+    data = decode_lines(body, releases, charsets).withColumn("fields", split_fields("text"))
     joined = data.join(headers, CHUNK_KEYS, "left")
     n_fields = F.when(F.col("text").isNotNull(), F.size("fields"))
     reason = F.when(F.col("text").isNull(), F.lit("charset")).when(
