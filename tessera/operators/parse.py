@@ -79,16 +79,25 @@ def _typed(raw: Column, data_type: str) -> Column:
     return value
 
 
-def classify_lines(lines: DataFrame, releases: DataFrame, columns=None, dedupe: bool = True) -> DataFrame:
+def classify_lines(
+    lines: DataFrame,
+    releases: DataFrame,
+    columns=None,
+    dedupe: bool = True,
+    header_lines: DataFrame | None = None,
+) -> DataFrame:
     """Data lines with their header binding and a ``reason`` (null when parseable).
 
     ``dedupe`` collapses replayed rows (equal archive, member, chunk, line_no).
     Callers that keep one row per school anyway can skip it and save a shuffle.
+    ``header_lines`` supplies the chunks' header rows when they are not among
+    ``lines`` (a stream batch whose headers arrived earlier).
     """
     base = lines.select(*LINE_KEYS, "line")
     charsets = charsets_for(releases)
+    heads = base if header_lines is None else header_lines.select(*LINE_KEYS, "line")
     # Headers come from line 1 rows only; replayed headers collapse in the grouping.
-    header_rows = decode_lines(base.filter(F.col("line_no") == 1), releases, charsets)
+    header_rows = decode_lines(heads.filter(F.col("line_no") == 1), releases, charsets)
     headers = broadcast_if_small(chunk_headers(header_rows, columns))
     body = base.filter(F.col("line_no") != 1)
     if dedupe:
@@ -116,19 +125,22 @@ def parse_lines(
     columns=None,
     dedupe: bool = True,
     extra: tuple[str, ...] = (),
+    header_lines: DataFrame | None = None,
 ) -> DataFrame:
     """Typed rows: ``archive, chunk, line_no`` plus every field column.
 
     ``extra`` keeps more of the intermediate columns (``member``, ``text``).
     """
-    classified = classify_lines(lines, releases, columns, dedupe)
+    classified = classify_lines(lines, releases, columns, dedupe, header_lines)
     kept = classified.filter(F.col("reason").isNull())
     return kept.select("archive", "chunk", "line_no", *extra, *typed_columns(columns))
 
 
-def quarantine_lines(lines: DataFrame, releases: DataFrame, dedupe: bool = True) -> DataFrame:
+def quarantine_lines(
+    lines: DataFrame, releases: DataFrame, dedupe: bool = True, header_lines: DataFrame | None = None
+) -> DataFrame:
     """Lines that cannot be parsed, with their field counts and the reason."""
-    classified = classify_lines(lines, releases, dedupe=dedupe)
+    classified = classify_lines(lines, releases, dedupe=dedupe, header_lines=header_lines)
     return classified.filter(F.col("reason").isNotNull()).select(
         "archive",
         "member",
