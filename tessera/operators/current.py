@@ -103,3 +103,11 @@ __all__ = [
     "merged_history",
     "reduce_current",
 ]
+
+
+# Reference SQL (DuckDB dialect): the history reduced to its latest load.
+LATEST_HISTORY_SQL = """
+SELECT * EXCLUDE (k) FROM (
+  SELECT *, row_number() OVER (PARTITION BY NU_ANO_CENSO, CO_ENTIDADE ORDER BY loaded_at DESC) AS k
+  FROM schools) WHERE k = 1
+"""

@@ -91,3 +91,19 @@ def municipality_search(
 ) -> DataFrame:
     """Rows of one municipality whose name matches ``pattern``: filter, then project."""
     return select_columns(search(filter_equals(parsed, "CO_MUNICIPIO", municipality), "NO_ENTIDADE", pattern), columns)
+
+
+# Reference SQL (DuckDB dialect) over the history table, used by the tests.
+FILTER_MUNICIPALITY_SQL = "SELECT * FROM schools WHERE CO_MUNICIPIO = 2932408"
+
+PROJECT_VIEW_COLUMNS_SQL = "SELECT CO_ENTIDADE, NO_ENTIDADE, TP_DEPENDENCIA, TP_LOCALIZACAO FROM schools"
+
+SEARCH_SCHOOL_NAMES_SQL = """
+SELECT * FROM schools WHERE regexp_matches(NO_ENTIDADE, 'INTEGRA|LAGOA DO PIRES|LAGOA', 'i')
+"""
+
+FLAG_NAME_MATCH_SQL = """
+SELECT NU_ANO_CENSO, CO_ENTIDADE, loaded_at,
+       coalesce(regexp_matches(NO_ENTIDADE, 'integração', 'i'), false) AS matched
+FROM schools
+"""

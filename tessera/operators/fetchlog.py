@@ -110,3 +110,48 @@ def release_coverage(
             F.coalesce("staged_lines", F.lit(0)).cast("bigint").alias("staged_lines"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw log, used by the tests.
+FETCH_HISTORY_SUMMARY_SQL = """
+SELECT url,
+       count(*) AS n_attempts,
+       count(*) FILTER (WHERE http_status = 200 AND n_bytes IS NOT NULL AND sha256 IS NOT NULL) AS n_complete,
+       count(*) FILTER (WHERE http_status >= 400) AS n_http_error,
+       count(*) FILTER (WHERE http_status IS NULL) AS n_no_response,
+       count(*) FILTER (WHERE http_status = 200 AND (n_bytes IS NULL OR sha256 IS NULL)) AS n_incomplete,
+       min(attempted_at) AS first_attempted_at,
+       max(attempted_at) AS last_attempted_at
+FROM (SELECT DISTINCT * FROM fetch_attempts)
+GROUP BY url
+"""
+
+URLS_TO_RESUME_SQL = """
+WITH a AS (SELECT DISTINCT * FROM fetch_attempts),
+     m AS (SELECT DISTINCT url FROM census_releases),
+     done AS (SELECT DISTINCT url FROM a WHERE http_status = 200 AND n_bytes IS NOT NULL AND sha256 IS NOT NULL),
+     last AS (SELECT url, http_status, error,
+                     row_number() OVER (PARTITION BY url ORDER BY attempted_at DESC, attempt_id DESC) AS r
+              FROM a)
+SELECT m.url,
+       (SELECT count(*) FROM a WHERE a.url = m.url) AS n_attempts,
+       (SELECT max(attempted_at) FROM a WHERE a.url = m.url) AS last_attempted_at,
+       last.http_status AS last_status,
+       last.error AS last_error
+FROM m
+LEFT JOIN last ON last.url = m.url AND last.r = 1
+WHERE m.url NOT IN (SELECT url FROM done)
+"""
+
+REPUBLISHED_ARCHIVES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM fetch_attempts
+           WHERE http_status = 200 AND n_bytes IS NOT NULL AND sha256 IS NOT NULL),
+     last AS (SELECT url, sha256, n_bytes,
+                     row_number() OVER (PARTITION BY url ORDER BY attempted_at DESC, attempt_id DESC) AS r
+              FROM c)
+SELECT c.url, count(DISTINCT c.sha256) AS n_versions,
+       any_value(last.sha256) AS latest_sha256, any_value(last.n_bytes) AS latest_n_bytes
+FROM c JOIN last ON last.url = c.url AND last.r = 1
+GROUP BY c.url
+HAVING count(DISTINCT c.sha256) >= 2
+"""

@@ -303,3 +303,21 @@ def row_validation(current: DataFrame, municipalities: DataFrame) -> DataFrame:
     return rows.select(
         "NU_ANO_CENSO", "CO_ENTIDADE", F.explode(F.filter(broken, lambda x: x.isNotNull())).alias("rule")
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+CHUNK_INVENTORY_SQL = """
+SELECT archive, member, chunk,
+       min(staged_at) AS first_staged_at, max(staged_at) AS last_staged_at,
+       count(*) AS n_rows, count(DISTINCT line_no) AS n_lines,
+       count(*) - count(DISTINCT line_no) AS n_replayed,
+       max(line_no) AS max_line_no, bool_or(line_no = 1) AS has_header
+FROM school_lines GROUP BY archive, member, chunk
+"""
+
+HISTORY_DUPLICATES_SQL = """
+SELECT NU_ANO_CENSO, CO_ENTIDADE, count(*) AS n_rows, count(DISTINCT loaded_at) AS n_loads,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+       count(DISTINCT loaded_at) > 1 AS corrected
+FROM schools GROUP BY NU_ANO_CENSO, CO_ENTIDADE HAVING count(*) >= 2
+"""

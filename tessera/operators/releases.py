@@ -66,3 +66,25 @@ def latest_release_per_year(releases: DataFrame) -> DataFrame:
             F.count("release_id").alias("n_releases"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw manifest, used by the tests.
+RELEASE_CHARSETS_SQL = """
+SELECT DISTINCT release_id, census_year, archive,
+       CASE lower(trim(encoding))
+            WHEN 'latin1' THEN 'ISO-8859-1' WHEN 'latin-1' THEN 'ISO-8859-1'
+            WHEN 'iso-8859-1' THEN 'ISO-8859-1' WHEN 'iso_8859_1' THEN 'ISO-8859-1' WHEN 'l1' THEN 'ISO-8859-1'
+            WHEN 'utf-8' THEN 'UTF-8' WHEN 'utf8' THEN 'UTF-8'
+            WHEN 'cp1252' THEN 'windows-1252' WHEN 'windows-1252' THEN 'windows-1252'
+       END AS charset
+FROM census_releases
+"""
+
+LATEST_RELEASE_PER_YEAR_SQL = """
+WITH r AS (SELECT DISTINCT * FROM census_releases),
+     ranked AS (SELECT census_year, release_id, archive,
+                       row_number() OVER (PARTITION BY census_year ORDER BY published_at DESC, release_id DESC) AS k,
+                       count(*) OVER (PARTITION BY census_year) AS n_releases
+                FROM r)
+SELECT census_year, release_id, archive, n_releases FROM ranked WHERE k = 1
+"""

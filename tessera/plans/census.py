@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import analytics, approx, explore, quality
+from tessera.operators import analytics, approx, explore, identity, quality
 from tessera.operators.current import (
     current_candidates,
     current_census,
@@ -199,6 +199,11 @@ def stratified_school_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.stratified_sample(current, "SG_UF", fraction=0.01, seed=2025)
 
 
+def school_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes linked through shared (municipality, accent-free name) keys, by component."""
+    return identity.identity_clusters(_merged(spark, tables_dir))
+
+
 def enrolment_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.enrolment_forecast(_merged(spark, tables_dir))
 
