@@ -67,13 +67,14 @@ def enrolment_by_state_dependency(merged: DataFrame) -> DataFrame:
     )
 
 
-_BY_SCHOOL = Window.partitionBy("CO_ENTIDADE").orderBy("NU_ANO_CENSO")
+def _by_school():
+    return Window.partitionBy("CO_ENTIDADE").orderBy("NU_ANO_CENSO")
 
 
 def enrolment_year_over_year(merged: DataFrame) -> DataFrame:
     """Each school-year's enrolment beside the school's previous year on record."""
-    prev_year = F.lag("NU_ANO_CENSO").over(_BY_SCHOOL)
-    prev_mat = F.lag("QT_MAT_BAS").over(_BY_SCHOOL)
+    prev_year = F.lag("NU_ANO_CENSO").over(_by_school())
+    prev_mat = F.lag("QT_MAT_BAS").over(_by_school())
     return merged.select(
         "CO_ENTIDADE",
         "NU_ANO_CENSO",
@@ -125,9 +126,9 @@ def _with_neighbours(merged: DataFrame) -> DataFrame:
         "CO_ENTIDADE",
         "NU_ANO_CENSO",
         "TP_SITUACAO_FUNCIONAMENTO",
-        F.lag("NU_ANO_CENSO").over(_BY_SCHOOL).alias("_prev_year"),
-        F.lead("NU_ANO_CENSO").over(_BY_SCHOOL).alias("_next_year"),
-        F.lag("TP_SITUACAO_FUNCIONAMENTO").over(_BY_SCHOOL).alias("_prev_status"),
+        F.lag("NU_ANO_CENSO").over(_by_school()).alias("_prev_year"),
+        F.lead("NU_ANO_CENSO").over(_by_school()).alias("_next_year"),
+        F.lag("TP_SITUACAO_FUNCIONAMENTO").over(_by_school()).alias("_prev_status"),
     )
 
 
@@ -315,8 +316,8 @@ def school_name_changes(merged: DataFrame) -> DataFrame:
     )
     with_prev = named.select(
         "*",
-        F.lag("NU_ANO_CENSO").over(_BY_SCHOOL).alias("previous_year"),
-        F.lag("name").over(_BY_SCHOOL).alias("previous_name"),
+        F.lag("NU_ANO_CENSO").over(_by_school()).alias("previous_year"),
+        F.lag("name").over(_by_school()).alias("previous_name"),
     )
     return with_prev.filter(
         F.col("name").isNotNull() & F.col("previous_name").isNotNull() & (F.col("name") != F.col("previous_name"))
