@@ -297,13 +297,18 @@ def read_staged_lines(staged: DataFrame) -> DataFrame:
         "line_no", F.col("_offset") + F.col("_row") - F.col("_first") + 1
     )
     # input_file_name() gives a URI; staged paths may be plain paths.
-    files = files.withColumn("_file_key", F.regexp_replace("path", "^file:", ""))
-    numbered = numbered.withColumn("_file_key", F.regexp_replace(F.regexp_replace("_file", "^file:", ""), "^//", ""))
+    files = files.withColumn("_file_key", _path_key(F.col("path")))
+    numbered = numbered.withColumn("_file_key", _path_key(F.col("_file")))
     return numbered.join(files, "_file_key").select(
         "archive", "member", F.lit(0).cast("int").alias("chunk"), "line_no", "line"
     )
 
 
+def _path_key(path):
+    """A comparable form of a local path or ``file:`` URI."""
+    return F.regexp_replace(F.regexp_replace(path, "^file:", ""), "^/+", "/")
+
+
 def _arrow_schema(ddl: str) -> pa.Schema:
     kinds = {
         "string": pa.string(),
