@@ -15,13 +15,13 @@ DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Cache ``df`` and mark it for broadcast when it has at most ``max_rows`` rows.
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
     The count reads at most ``max_rows + 1`` rows, so checking a large side
-    stays cheap.
+    stays cheap.  The side is not cached: a cached plan over a folder would be
+    reused by later identical plans even after new files arrive there.
     """
-    cached = df.cache()
-    n = cached.limit(max_rows + 1).count()
+    n = df.limit(max_rows + 1).count()
     if n <= max_rows:
-        return F.broadcast(cached)
-    return cached
+        return F.broadcast(df)
+    return df

@@ -288,7 +288,6 @@ def read_staged_lines(staged: DataFrame) -> DataFrame:
             F.input_file_block_start().alias("_split"),
             F.monotonically_increasing_id().alias("_row"),
         )
-        .cache()
     )
     splits = raw.groupBy("_file", "_split").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
