@@ -98,7 +98,7 @@ def classify_lines(
     heads = base if header_lines is None else header_lines.select(*LINE_KEYS, "line")
     # Headers come from line 1 rows only; replayed headers collapse in the grouping.
     header_rows = decode_lines(heads.filter(F.col("line_no") == 1), releases, charsets)
-    headers = broadcast_if_small(chunk_headers(header_rows, columns))
+    headers = broadcast_if_small(chunk_headers(header_rows, columns), cache=header_lines is None)
     body = base.filter(F.col("line_no") != 1)
     if dedupe:
         body = body.dropDuplicates(LINE_KEYS)

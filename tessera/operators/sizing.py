@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, cache: bool = True) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
     The count reads at most ``max_rows + 1`` rows, so checking a large side
-    stays cheap.  The side is not cached: a cached plan over a folder would be
-    reused by later identical plans even after new files arrive there.
+    stays cheap.  With ``cache`` the side is computed once for the check and
+    the join; pass ``cache=False`` for a side read from a folder that gains
+    files, since Spark reuses a cached plan for later identical plans.
     """
-    n = df.limit(max_rows + 1).count()
+    side = df.cache() if cache else df
+    n = side.limit(max_rows + 1).count()
     if n <= max_rows:
-        return F.broadcast(df)
-    return df
+        return F.broadcast(side)
+    return side
