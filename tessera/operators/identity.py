@@ -1,13 +1,9 @@
 """Grouping school codes that denote the same school.
 
 Codes are linked when any of their rows share a key (municipality plus a
-normalised, accent-free name).  Clusters are the connected components of the
-bipartite graph of codes and keys, found by minimum-label propagation: each
-round, every key takes the smallest label among its codes, then every code
-the smallest label among its keys.  Rounds are two aggregations; no pairs of
-codes are ever formed, so a key shared by many codes costs one group, not a
-quadratic number of edges.  Lineage is cut with ``checkpoint()`` every few
-rounds.
+normalised, accent-free name).  Every code of a key is linked to the key's
+smallest code, never to each other, so a key shared by many codes costs as many
+links as it has codes.  Clusters are the connected components of those links.
 """
 
 from __future__ import annotations
@@ -16,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import normalize_blanks_upper, strip_accents
-from tessera.plans.workspace import ensure_checkpoint_dir
+from tessera.operators.components import connected_components
+from tessera.plans.workspace import materialize
 
 
 def identity_keys(rows: DataFrame) -> DataFrame:
@@ -29,24 +26,12 @@ def identity_keys(rows: DataFrame) -> DataFrame:
     )
 
 
-def connected_codes(edges: DataFrame, max_rounds: int = 50, checkpoint_every: int = 3) -> DataFrame:
-    """``(CO_ENTIDADE, label)``: the smallest code of each code's component."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.select("CO_ENTIDADE").distinct().withColumn("label", F.col("CO_ENTIDADE"))
-    for round_no in range(1, max_rounds + 1):
-        key_labels = edges.join(labels, "CO_ENTIDADE").groupBy("key").agg(F.min("label").alias("label"))
-        new_labels = edges.join(key_labels, "key").groupBy("CO_ENTIDADE").agg(F.min("label").alias("label"))
-        if round_no % checkpoint_every == 0:
-            new_labels = new_labels.checkpoint()
-        changed = new_labels.join(labels.withColumnRenamed("label", "_old"), "CO_ENTIDADE").filter(
-            F.col("label") != F.col("_old")
-        )
-        labels = new_labels
-        if changed.isEmpty():
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+def connected_codes(edges: DataFrame) -> DataFrame:
+    """``(CO_ENTIDADE, label)`` for codes linked with another: the smallest code of the component."""
+    edges = materialize(edges, "identity")
+    lowest = edges.groupBy("key").agg(F.min("CO_ENTIDADE").alias("lowest"))
+    found = connected_components(edges.join(lowest, "key"), "CO_ENTIDADE", "lowest")
+    return found.select(F.col("node").alias("CO_ENTIDADE"), F.col("component").alias("label"))
 
 
 def identity_clusters(rows: DataFrame) -> DataFrame:
