@@ -169,5 +169,5 @@ def with_start(found: DataFrame, index: DataFrame) -> DataFrame:
     for part, n in totals:
         rows.append((part, before))
         before += n
-    starts = found.sparkSession.createDataFrame(rows, "part int, _before long")
+    starts = F.broadcast(found.sparkSession.createDataFrame(rows, "part int, _before long"))  # one row per file
     return found.join(starts, "part").withColumn("start", F.col("_before") + F.col("first_token")).drop("_before")
