@@ -1,6 +1,6 @@
 """Linking similar items through an inverted list of the keys they share.
 
-Each key's items are compared with a few hubs of the list, its smallest items,
+Each key's items are first compared with the list's hub, its smallest item,
 never all with all.  Links found that way join items into components, and a
 list whose items all lie in one component is done, which settles large groups
 of near copies at once.  Lists that still hold several components are taken up
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tessera.operators.components import connected_components
 from tessera.plans.workspace import materialize
 
-FIRST_HUBS = 16
+FIRST_HUBS = 1
 
 
 def link_through_keys(postings: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
