@@ -60,6 +60,21 @@ def split_lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("line_id", F.xxhash64("line"))
 
 
+def probably_in(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """``lines`` whose ``line_id`` is in ``ids``, and a few others.
+
+    The ids set bits in a bitmap of at most 512 kB, small enough for every task,
+    so most other lines are dropped before any shuffle.
+    """
+    slot = F.pmod(F.col("line_id"), F.lit(1 << 22))
+    bits = ids.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("_bucket"))
+    bits = bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("_bits"))
+    position = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    joined = lines.withColumn("_bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bits), "_bucket")
+    return joined.where(F.getbit(byte, (position % 8).cast("int")) == 1).drop("_bucket", "_bits")
+
+
 def line_classes(docs: DataFrame) -> DataFrame:
     """``line_id, doc_id, line_no``: for every line that stands more than once, exactly or nearly, the one to keep.
 
@@ -76,8 +91,8 @@ def line_classes(docs: DataFrame) -> DataFrame:
 
     def confirm(pairs: DataFrame) -> DataFrame:
         needed = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-        at = distinct.join(needed, "line_id", "left_semi").select("line_id", "first.*")
-        text = split_lines(docs).join(at, ["line_id", "doc_id", "line_no"], "left_semi").dropDuplicates(["line_id"])
+        at = materialize(distinct.join(needed, "line_id", "left_semi").select("line_id", "first.*"), "lines")
+        text = probably_in(split_lines(docs), at).join(at, ["line_id", "doc_id", "line_no"], "left_semi").dropDuplicates(["line_id"])
         sets = materialize(text.select("line_id", shingles(F.col("line")).alias("set")), "lines")
         joined = pairs.join(sets.select(F.col("line_id").alias("a"), F.col("set").alias("set_a")), "a").join(
             sets.select(F.col("line_id").alias("b"), F.col("set").alias("set_b")), "b"
