@@ -19,8 +19,8 @@ def _col(c: Column | str) -> Column:
 
 
 def _outside_quotes(sep: str) -> str:
-    """A separator followed by an even number of quotes up to the end of line."""
-    return re.escape(sep) + '(?=(?:[^"]*"[^"]*")*[^"]*$)'
+    """A separator followed by an even number of quotes up to the end; possessive, so no line is too long."""
+    return re.escape(sep) + '(?=(?:[^"]*+"[^"]*+")*+[^"]*+\\z)'
 
 
 def split_fields(text: Column | str, sep: str = ";") -> Column:
@@ -31,14 +31,6 @@ def split_fields(text: Column | str, sep: str = ";") -> Column:
     )
 
 
-def count_fields(text: Column | str, sep: str = ";") -> Column:
-    """Number of fields: one more than the separators outside quoted sections."""
-    text = _col(text)
-    # Removing every "..." run drops quoted content, doubled quotes included.
-    bare = F.when(F.instr(text, '"') == 0, text).otherwise(F.regexp_replace(text, '"[^"]*"', ""))
-    return (F.length(bare) - F.length(F.replace(bare, F.lit(sep), F.lit(""))) + 1).cast("int")
-
-
 def unquote(field: Column | str) -> Column:
     """Strip the surrounding quotes of a quoted field and undouble inner quotes."""
     field = _col(field)

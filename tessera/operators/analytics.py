@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import normalize_blanks_upper, strip_accents
-from tessera.operators.sizing import broadcast_if_small
+from tessera.plans.workspace import materialize
 
 ACTIVE = 1
 CLOSED = 3
@@ -34,7 +34,7 @@ def schools_per_municipality(merged: DataFrame, municipalities: DataFrame) -> Da
             F.count_if(F.col("TP_SITUACAO_FUNCIONAMENTO") == ACTIVE).alias("n_active"),
         )
     )
-    names = broadcast_if_small(municipalities.select("CO_MUNICIPIO", "NO_MUNICIPIO", "SG_UF"))
+    names = materialize(municipalities.select("CO_MUNICIPIO", "NO_MUNICIPIO", "SG_UF"), "sides")
     return counts.join(names, "CO_MUNICIPIO", "left").select(
         "NU_ANO_CENSO", "CO_MUNICIPIO", "NO_MUNICIPIO", "SG_UF", "n_schools", "n_active"
     )
@@ -81,7 +81,7 @@ def enrolment_year_over_year(merged: DataFrame) -> DataFrame:
         "QT_MAT_BAS",
         prev_year.alias("prev_year"),
         prev_mat.alias("prev_mat"),
-    ).withColumn("change", (F.col("QT_MAT_BAS") - F.col("prev_mat")).cast("int"))
+    ).withColumn("change", (F.col("QT_MAT_BAS").cast("bigint") - F.col("prev_mat")).try_cast("int"))
 
 
 def municipal_enrolment(merged: DataFrame) -> DataFrame:
@@ -278,7 +278,7 @@ def enrolment_rank_within_state(merged: DataFrame) -> DataFrame:
         "dense_rank",
         F.when(F.col("_n") > 1, (F.col("_rank") - 1) / (F.col("_n") - 1)).otherwise(F.lit(0.0)).alias("pct"),
     )
-    return kept.join(broadcast_if_small(ranks), [*group, "QT_MAT_BAS"]).select(
+    return kept.join(materialize(ranks, "sides"), [*group, "QT_MAT_BAS"]).select(
         "NU_ANO_CENSO", "SG_UF", "CO_ENTIDADE", "QT_MAT_BAS", "dense_rank", "pct"
     )
 

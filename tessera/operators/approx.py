@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.analytics import municipal_enrolment
-from tessera.operators.sizing import broadcast_if_small
+from tessera.plans.workspace import materialize
 from tessera.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -105,7 +105,7 @@ def stratified_sample(
     draw = F.struct(u.alias("u"), *[F.col(c) for c in key])
     drawn = df.withColumn("_draw", draw)
     lowest = drawn.groupBy(stratum).agg(F.min("_draw").alias("_lowest"))
-    lowest = broadcast_if_small(lowest.withColumnRenamed(stratum, "_stratum"))
+    lowest = materialize(lowest.withColumnRenamed(stratum, "_stratum"), "sides")
     joined = drawn.join(lowest, F.col(stratum).eqNullSafe(F.col("_stratum")), "left")
     kept = joined.filter((F.col("_draw.u") < F.lit(fraction)) | (F.col("_draw") == F.col("_lowest")))
     return kept.select(*df.columns)
@@ -116,9 +116,11 @@ def enrolment_forecast(merged: DataFrame) -> DataFrame:
 
     Totals per (municipality, year) feed sums of x, y, xy and x squared per
     municipality; the fitted line is evaluated one year after the last year
-    on record.  A municipality with one year keeps that year's total.
+    on record.  Years in which no school reports enrolment are left out.  A
+    municipality with one year keeps that year's total.
     """
-    totals = municipal_enrolment(merged).withColumn("x", F.col("NU_ANO_CENSO").cast("double"))
+    reported = merged.filter(F.col("QT_MAT_BAS").isNotNull())
+    totals = municipal_enrolment(reported).withColumn("x", F.col("NU_ANO_CENSO").cast("double"))
     fit = totals.groupBy("CO_MUNICIPIO").agg(
         F.count(F.lit(1)).alias("n_years"),
         F.max("NU_ANO_CENSO").alias("last_year"),

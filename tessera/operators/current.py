@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tessera.operators.dedup import latest_by_key
 from tessera.operators.parse import parse_lines
 from tessera.operators.releases import latest_release_per_year
-from tessera.operators.sizing import broadcast_if_small
+from tessera.plans.workspace import materialize
 from tessera.sources.layout import HISTORY_COLUMNS, SCHOOL_FIELD_NAMES
 
 SCHOOL_KEYS = ["NU_ANO_CENSO", "CO_ENTIDADE"]
@@ -29,7 +29,7 @@ def current_candidates(lines: DataFrame, releases: DataFrame) -> DataFrame:
 
     Columns: field columns, ``release_id``, ``chunk``, ``line_no``.
     """
-    chosen = broadcast_if_small(latest_release_per_year(releases).select("archive", "release_id"))
+    chosen = materialize(latest_release_per_year(releases).select("archive", "release_id"), "sides")
     selected = lines.join(chosen.select("archive"), "archive", "left_semi")
     parsed = parse_lines(selected, releases, dedupe=False)
     return (

@@ -48,14 +48,6 @@ def flag_match(df: DataFrame, column: str, pattern: str, keep: Sequence[str]) ->
     return df.select(*keep, contains_regex(column, pattern).alias("matched"))
 
 
-def count_matching(df: DataFrame, predicate: Column) -> DataFrame:
-    """``n_total`` and ``n_matching`` in one pass; a null predicate is not a match."""
-    return df.agg(
-        F.count(F.lit(1)).alias("n_total"),
-        F.count_if(F.coalesce(predicate, F.lit(False))).alias("n_matching"),
-    )
-
-
 def summary_report(
     parsed: DataFrame,
     census_year: int,

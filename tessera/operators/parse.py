@@ -28,7 +28,7 @@ from tessera.functions.delimited import split_fields, unquote
 from tessera.functions.numbers import parse_decimal_comma, parse_flag, parse_integer
 from tessera.functions.text import normalize_nulls
 from tessera.operators.releases import archive_charsets
-from tessera.operators.sizing import broadcast_if_small
+from tessera.plans.workspace import materialize
 from tessera.sources.layout import layout
 
 LINE_KEYS = ["archive", "member", "chunk", "line_no"]
@@ -40,8 +40,8 @@ def _pos(name: str) -> str:
 
 
 def charsets_for(releases: DataFrame) -> DataFrame:
-    """``(archive, charset)``, marked for broadcast after a size check."""
-    return broadcast_if_small(archive_charsets(releases).select("archive", "charset"))
+    """``(archive, charset)``, stored, so that Spark knows its size when it plans the join."""
+    return materialize(archive_charsets(releases).select("archive", "charset"), "sides")
 
 
 def decode_lines(lines: DataFrame, releases: DataFrame, charsets: DataFrame | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def decode_lines(lines: DataFrame, releases: DataFrame, charsets: DataFrame | No
     if charsets is None:
         charsets = charsets_for(releases)
     return lines.join(charsets, "archive", "left").withColumn(
-        "text", F.regexp_replace(decode_bytes("line", "charset"), "\r$", "")
+        "text", F.regexp_replace(decode_bytes("line", "charset"), r"\r\z", "")
     )
 
 
@@ -98,7 +98,7 @@ def classify_lines(
     heads = base if header_lines is None else header_lines.select(*LINE_KEYS, "line")
     # Headers come from line 1 rows only; replayed headers collapse in the grouping.
     header_rows = decode_lines(heads.filter(F.col("line_no") == 1), releases, charsets)
-    headers = broadcast_if_small(chunk_headers(header_rows, columns), cache=header_lines is None)
+    headers = materialize(chunk_headers(header_rows, columns), "sides")
     body = base.filter(F.col("line_no") != 1)
     if dedupe:
         body = body.dropDuplicates(LINE_KEYS)
@@ -168,7 +168,7 @@ def field_values(lines: DataFrame, releases: DataFrame, dedupe: bool = True) ->
 def header_layouts(lines: DataFrame, releases: DataFrame) -> DataFrame:
     """Per chunk: ``archive, member, chunk, census_year`` and its header names."""
     decoded = decode_lines(lines.filter(F.col("line_no") == 1).select(*LINE_KEYS, "line"), releases)
-    years = broadcast_if_small(archive_charsets(releases).select("archive", "census_year"))
+    years = materialize(archive_charsets(releases).select("archive", "census_year"), "sides")
     return chunk_headers(decoded, columns=()).join(years, "archive", "left").select(
         *CHUNK_KEYS, "census_year", "header"
     )

@@ -16,7 +16,7 @@ from tessera.operators.dedup import latest_by_key
 from tessera.functions.delimited import unquote
 from tessera.operators.parse import classify_lines, field_values, header_layouts, parse_lines
 from tessera.operators.releases import distinct_releases, latest_release_per_year
-from tessera.operators.sizing import broadcast_if_small
+from tessera.plans.workspace import materialize
 from tessera.sources.layout import HISTORY_COLUMNS, SCHOOL_FIELD_NAMES
 
 
@@ -81,12 +81,17 @@ def history_duplicates(history: DataFrame) -> DataFrame:
 
 def null_token_profile(lines: DataFrame, releases: DataFrame) -> DataFrame:
     """Per (archive, column): kept lines, empty fields and exact null markers."""
-    values = field_values(lines, releases)
-    return values.groupBy("archive", "column_name").agg(
-        F.count(F.lit(1)).alias("n_values"),
-        F.count_if(F.col("value") == "").alias("n_empty"),
-        F.count_if(is_null_token("value", NULL_TOKENS)).alias("n_tokens"),
+    counts = (
+        field_values(lines, releases)
+        .groupBy("archive", "column_name")
+        .agg(
+            F.count(F.lit(1)).alias("n_values"),
+            F.count_if(F.col("value") == "").alias("n_empty"),
+            F.count_if(is_null_token("value", NULL_TOKENS)).alias("n_tokens"),
+        )
     )
+    named = header_layouts(lines, releases).select("archive", F.explode("header").alias("column_name")).distinct()
+    return named.join(counts, ["archive", "column_name"], "left").fillna(0, ["n_values", "n_empty", "n_tokens"])
 
 
 def infer_types(lines: DataFrame, releases: DataFrame) -> DataFrame:
@@ -108,13 +113,14 @@ def infer_types(lines: DataFrame, releases: DataFrame) -> DataFrame:
         F.bool_and(F.coalesce(F.lower(v).isin("true", "false"), F.lit(True))).alias("is_bool"),
     )
     data_type = (
-        F.when(F.col("n") == 0, "string")
+        F.when(F.coalesce("n", F.lit(0)) == 0, "string")
         .when(F.col("is_int"), "bigint")
         .when(F.col("is_num"), "double")
         .when(F.col("is_bool"), "boolean")
         .otherwise("string")
     )
-    return stats.select("column_name", data_type.alias("data_type"))
+    named = header_layouts(lines, releases).select(F.explode("header").alias("column_name")).distinct()
+    return named.join(stats, "column_name", "left").select("column_name", data_type.alias("data_type"))
 
 
 def header_union_schema(lines: DataFrame, releases: DataFrame) -> DataFrame:
@@ -134,7 +140,7 @@ def year_headers(lines: DataFrame, releases: DataFrame) -> DataFrame:
 
     Fails when that release's chunks carry different headers.
     """
-    latest = broadcast_if_small(latest_release_per_year(releases).select("census_year", "archive"))
+    latest = materialize(latest_release_per_year(releases).select("census_year", "archive"), "sides")
     heads = header_layouts(lines.join(latest.select("archive"), "archive", "left_semi"), releases)
     per_year = heads.drop("census_year").join(latest, "archive").groupBy("census_year").agg(
         F.count_distinct("header").alias("_layouts"), F.any_value("header").alias("header")
@@ -227,7 +233,7 @@ def release_correction_diff(lines: DataFrame, releases: DataFrame, census_year:
         .filter(F.col("_rank") <= 2)
         .select("archive", F.when(F.col("_rank") == 1, "n").otherwise("o").alias("_side"))
     )
-    sides = broadcast_if_small(ordered)
+    sides = materialize(ordered, "sides")
     selected = lines.join(sides.select("archive"), "archive", "left_semi")
     parsed = parse_lines(selected, releases, dedupe=False).join(sides, "archive")
     parsed = parsed.filter(F.col("CO_ENTIDADE").isNotNull())
@@ -275,11 +281,10 @@ def reconcile_history(history_latest: DataFrame, current: DataFrame, census_year
 
 def row_validation(current: DataFrame, municipalities: DataFrame) -> DataFrame:
     """One row per (year, school, rule) broken by a current census row."""
-    known = broadcast_if_small(
-        municipalities.select(F.col("CO_MUNICIPIO").alias("_code"), F.col("SG_UF").alias("_uf"), F.lit(True).alias("_known"))
-    )
+    known = materialize(
+        municipalities.select(F.col("CO_MUNICIPIO").alias("_code"), F.col("SG_UF").alias("_uf"), F.lit(True).alias("_known")), "sides")
     rows = current.join(known, F.col("CO_MUNICIPIO") == F.col("_code"), "left")
-    parts = F.coalesce(F.col("QT_MAT_INF"), F.lit(0)) + F.coalesce(F.col("QT_MAT_FUND"), F.lit(0)) + F.coalesce(
+    parts = F.coalesce(F.col("QT_MAT_INF").cast("bigint"), F.lit(0)) + F.coalesce(F.col("QT_MAT_FUND"), F.lit(0)) + F.coalesce(
         F.col("QT_MAT_MED"), F.lit(0)
     )
     code_uf = F.substring(F.col("CO_MUNICIPIO").cast("string"), 1, 2).try_cast("int")

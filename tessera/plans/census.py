@@ -19,9 +19,9 @@ from tessera.operators.current import (
     merge_history,
     merged_history,
 )
-from tessera.operators.parse import parse_lines, quarantine_lines
+from tessera.operators.parse import LINE_KEYS, parse_lines, quarantine_lines
 from tessera.operators.releases import latest_release_per_year, release_charsets
-from tessera.operators.sizing import broadcast_if_small
+from tessera.plans.workspace import materialize
 from tessera.sinks.tables import publish_table
 from tessera.sources.tables import read_table
 
@@ -62,7 +62,7 @@ def _merged(spark, tables_dir) -> DataFrame:
 def year_release_lines(spark: SparkSession, tables_dir: str, census_year: int) -> DataFrame:
     """Staged lines of the latest release of ``census_year``."""
     chosen = latest_release_per_year(_releases(spark, tables_dir)).filter(F.col("census_year") == census_year)
-    return _lines(spark, tables_dir).join(broadcast_if_small(chosen.select("archive")), "archive", "left_semi")
+    return _lines(spark, tables_dir).join(materialize(chosen.select("archive"), "sides"), "archive", "left_semi")
 
 
 # Parsing and publishing -----------------------------------------------------
@@ -283,15 +283,20 @@ def municipality_search(
     census_year: int = CENSUS_YEAR,
     municipality: int = MUNICIPALITY,
     pattern: str = explore.NAME_PATTERN,
+    member: str | None = None,
 ) -> DataFrame:
-    """Schools of one municipality in one census year whose name matches ``pattern``."""
+    """Schools of one municipality in one census year whose name matches ``pattern``.
+
+    ``member`` is the path of one file inside the year's archive; by default all
+    of its files are read.  Repeated lines are taken out of the matches only.
+    """
     lines = year_release_lines(spark, tables_dir, census_year)
-    parsed = parse_lines(
-        lines,
-        _releases(spark, tables_dir),
-        columns=("CO_MUNICIPIO", *explore.VIEW_COLUMNS),
-    )
-    return explore.municipality_search(parsed, municipality, pattern)
+    if member is not None:
+        lines = lines.filter(F.col("member") == member)
+    columns = ("CO_MUNICIPIO", *explore.VIEW_COLUMNS)
+    parsed = parse_lines(lines, _releases(spark, tables_dir), columns=columns, dedupe=False, extra=("member",))
+    own = explore.search(explore.filter_equals(parsed, "CO_MUNICIPIO", municipality), "NO_ENTIDADE", pattern)
+    return explore.select_columns(own.dropDuplicates(LINE_KEYS))
 
 
 def census_summary_report(

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from tessera.operators.current import current_census
 from tessera.sinks.tables import publish_table
+from tessera.plans.workspace import path_exists
 from tessera.sources.archives import read_staged_lines, unpack_members
-from tessera.sources.fetch import fetch_archives
+from tessera.sources.fetch import FETCH_SCHEMA, fetch_archives
 
 CURRENT_TABLE = "census_schools"
 
@@ -34,6 +35,24 @@ def _landed(report: DataFrame) -> DataFrame:
     )
 
 
+def fetch_new(
+    spark: SparkSession,
+    releases: DataFrame,
+    work_dir: str,
+    opener: Callable | None = None,
+    headers: dict[str, str] | None = None,
+) -> DataFrame:
+    """Download the archives that earlier runs in ``work_dir`` have not landed; one report row per URL."""
+    reports, urls = f"{work_dir}/reports/fetch", releases.select("url").distinct()
+    if path_exists(spark, reports):
+        landed = spark.read.schema(FETCH_SCHEMA).parquet(reports).filter(F.col("path").isNotNull()).select("url")
+        urls = urls.join(landed, "url", "left_anti")
+    fetch_archives(urls, f"{work_dir}/landing", opener, headers).write.mode("append").parquet(reports)
+    rows = spark.read.schema(FETCH_SCHEMA).parquet(reports).join(releases.select("url").distinct(), "url", "left_semi")
+    best = rows.groupBy("url").agg(F.max_by(F.struct(*rows.columns), F.col("path").isNotNull()).alias("r"))
+    return best.select("r.*")
+
+
 def backfill(
     spark: SparkSession,
     releases: DataFrame,
@@ -44,9 +63,7 @@ def backfill(
 ) -> tuple[DataFrame, DataFrame]:
     """Run the chain for every release; returns (published table, per-release report)."""
     work_dir = work_dir.rstrip("/")
-    fetched = fetch_archives(releases.select("url"), f"{work_dir}/landing", opener, headers)
-    fetched.write.mode("overwrite").parquet(f"{work_dir}/reports/fetch")
-    fetched = spark.read.parquet(f"{work_dir}/reports/fetch")
+    fetched = fetch_new(spark, releases, work_dir, opener, headers)
     wanted = releases.select("archive", "member").distinct()
     unpacked = unpack_members(wanted, _landed(fetched), f"{work_dir}/staging")
     unpacked.write.mode("overwrite").parquet(f"{work_dir}/reports/unpack")
@@ -75,5 +92,5 @@ def daily_run(
     """The scheduled run for ``run_date``: releases published before the end of that day."""
     day = dt.date.fromisoformat(str(run_date))
     end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
-    due = releases.filter(F.col("published_at") < F.lit(end))
-    return backfill(spark, due, f"{work_dir.rstrip('/')}/{day.isoformat()}", opener, headers)
+    due = releases.filter(F.col("published_at") < F.lit(end.isoformat()).cast("timestamp_ntz"))
+    return backfill(spark, due, work_dir, opener, headers)

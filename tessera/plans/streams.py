@@ -15,7 +15,9 @@ from tessera.plans.workspace import job_dir
 from tessera.sources.layout import SCHOOL_FIELD_NAMES
 from tessera.sources.tables import read_table
 from tessera.streaming.staged import (
+    daily_line_counts,
     ingested,
+    settle_releases,
     staged_line_stream,
     start_daily_line_counts,
     start_ingest,
@@ -61,7 +63,7 @@ def stream_daily_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_dir(spark, "stream_daily_counts")
     query = start_daily_line_counts(_stream(spark, tables_dir), f"{folder}/counts", f"{folder}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{folder}/counts").select("day", "archive", "n_lines")
+    return daily_line_counts(spark, f"{folder}/counts")
 
 
 def stream_latest_school_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,4 +75,5 @@ def stream_latest_school_state(spark: SparkSession, tables_dir: str) -> DataFram
         _stream(spark, tables_dir), releases, LATEST_STATE_TABLE, f"{folder}/headers", f"{folder}/checkpoint"
     )
     query.awaitTermination()
+    settle_releases(spark, LATEST_STATE_TABLE)
     return spark.table(LATEST_STATE_TABLE).select(*SCHOOL_FIELD_NAMES, F.col("release_id"))

@@ -271,11 +271,11 @@ def read_staged_lines(staged: DataFrame) -> DataFrame:
     Line numbers come from per-split line counts: a small aggregation and a
     running sum per file, joined back by split.
     """
-    from tessera.operators.sizing import broadcast_if_small
+    from tessera.plans.workspace import materialize
     from pyspark.sql import Window
 
     spark = staged.sparkSession
-    files = broadcast_if_small(staged.filter(F.col("path").isNotNull()).select("archive", "member", "path"))
+    files = materialize(staged.filter(F.col("path").isNotNull()).select("archive", "member", "path"), "sides")
     paths = [r["path"] for r in files.select("path").collect()]
     if not paths:
         return spark.createDataFrame([], LINE_SCHEMA)
@@ -292,7 +292,7 @@ def read_staged_lines(staged: DataFrame) -> DataFrame:
     splits = raw.groupBy("_file", "_split").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = raw.join(broadcast_if_small(offsets), ["_file", "_split"]).withColumn(
+    numbered = raw.join(materialize(offsets, "sides"), ["_file", "_split"]).withColumn(
         "line_no", F.col("_offset") + F.col("_row") - F.col("_first") + 1
     )
     # input_file_name() gives a URI; staged paths may be plain paths.

@@ -57,6 +57,7 @@ def archive_name(url: str) -> str:
 
 
 def _land(stream, target: str) -> tuple[int, str]:
+    """Write the whole body and rename it; raise if it is shorter or longer than its header says."""
     from pyarrow import fs
 
     filesystem, final = fs.FileSystem.from_uri(target)
@@ -73,6 +74,9 @@ def _land(stream, target: str) -> tuple[int, str]:
                 dst.write(block)
                 digest.update(block)
                 n += len(block)
+        declared = (getattr(stream, "headers", None) or {}).get("Content-Length")
+        if declared is not None and int(declared) != n:
+            raise OSError(f"{n} of {declared} bytes arrived")
     except BaseException:
         try:
             filesystem.delete_file(temp)

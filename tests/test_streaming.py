@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from helpers import spark_rows
 from tessera.operators.parse import parse_lines, quarantine_lines
 from tessera.sources.tables import read_table
-from tessera.streaming.staged import ingested, staged_line_stream, start_daily_line_counts, start_ingest
+from tessera.streaming.staged import daily_line_counts, ingested, staged_line_stream, start_daily_line_counts, start_ingest
 
 
 def _feed(lines, folder, name, condition):
@@ -34,15 +34,18 @@ def test_ingest_survives_restart_and_replays(spark, odd, scratch_dir):
     assert spark_rows(ingested(spark, out, "quarantine")) == spark_rows(quarantine_lines(lines, releases))
 
 
-def test_daily_line_counts(spark, odd, scratch_dir):
+def test_daily_line_counts_with_old_chunks_last(spark, odd, scratch_dir):
     lines = read_table(spark, odd, "school_lines")
     source = f"{scratch_dir}/source"
-    _feed(lines, source, "all", F.lit(True))
-    start_daily_line_counts(staged_line_stream(spark, source), f"{scratch_dir}/counts", f"{scratch_dir}/ckpt").awaitTermination()
+    newest = F.col("staged_at") >= "2026-06-01"
+    for name, part in (("newest", newest), ("older", ~newest), ("replay", F.col("line_no") % 5 == 0)):
+        _feed(lines, source, name, part)
+        stream = staged_line_stream(spark, source)
+        start_daily_line_counts(stream, f"{scratch_dir}/counts", f"{scratch_dir}/ckpt").awaitTermination()
     want = (
         lines.filter("line_no > 1")
         .dropDuplicates(["archive", "member", "chunk", "line_no"])
         .groupBy(F.to_date("staged_at").alias("day"), "archive")
         .count()
     )
-    assert spark_rows(spark.read.parquet(f"{scratch_dir}/counts")) == spark_rows(want)
+    assert spark_rows(daily_line_counts(spark, f"{scratch_dir}/counts")) == spark_rows(want)
