@@ -1,7 +1,7 @@
 """Linking similar items through an inverted list of the keys they share.
 
-Each key's items are first compared with the list's hub, its smallest item,
-never all with all.  Links found that way join items into components, and a
+Each key's items are first compared with the list's hub, the first in a given
+order, never all with all.  Links found that way join items into components, and a
 list whose items all lie in one component is done, which settles large groups
 of near copies at once.  Lists that still hold several components are taken up
 again with four times as many hubs, until every pair that shares a key has been
@@ -22,33 +22,34 @@ FIRST_HUBS = 1
 
 
 def link_through_keys(postings: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``(node, component)`` for the items of ``postings (key, item)`` that are linked with another.
+    """``(node, component)`` for the items of ``postings (key, item, order)`` that are linked with another.
 
+    Items of low ``order``, those likely to resemble many others, become hubs.
     ``confirm`` gets distinct pairs ``(a, b)`` with ``a < b`` and keeps those
     that are similar.  The component of an item is the smallest item reachable
     through confirmed pairs.
     """
     hubs, links, components = FIRST_HUBS, None, None
-    members = postings.select("key", "item", F.col("item").alias("component"))
+    members = postings.select("key", "item", "order", F.col("item").alias("component"))
     while True:
-        by_item = Window.partitionBy("key").orderBy("item")
+        by_item = Window.partitionBy("key").orderBy("order", "item")
         placed = members.withColumn("place", F.row_number().over(by_item)).withColumn("after", F.lead("item").over(by_item))
         ranked = materialize(placed.where("place > 1 or after is not null").drop("after"), "candidates")
-        chosen = ranked.where(F.col("place") <= hubs).select("key", F.col("item").alias("a"), F.col("component").alias("ca"))
+        chosen = ranked.where(F.col("place") <= hubs).select("key", F.col("item").alias("hub"), F.col("place").alias("at"), F.col("component").alias("own"))
         pairs = (
             ranked.join(chosen, "key")
-            .where((F.col("a") < F.col("item")) & (F.col("ca") != F.col("component")))
-            .select("a", F.col("item").alias("b"))
+            .where((F.col("at") < F.col("place")) & (F.col("own") != F.col("component")))
+            .select(F.least("hub", "item").alias("a"), F.greatest("hub", "item").alias("b"))
             .distinct()
         )
         found = materialize(confirm(materialize(pairs, "pairs")).select("a", "b"), "links")
         links = found if links is None else links.union(found)
         components = connected_components(links)
-        rest = ranked.where(F.col("place") > hubs).select("key", "item")
+        rest = ranked.where(F.col("place") > hubs).select("key", "item", "order")
         if rest.isEmpty():
             return components
         known = rest.join(components, rest["item"] == components["node"], "left").select(
-            "key", "item", F.coalesce("component", "item").alias("component")
+            "key", "item", "order", F.coalesce("component", "item").alias("component")
         )
         open_keys = known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         members = materialize(known.join(open_keys.where("low != high").select("key"), "key", "left_semi"), "candidates")

@@ -84,14 +84,19 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    """``(key, item)``: every set's coordinates that others share, without its most frequent ones."""
+    """``(key, item, order)``: every set's coordinates that others share, without its most frequent ones.
+
+    The order puts sets first whose coordinates are common, such as the original
+    among its copies.
+    """
     coordinates = sets.select(F.col("doc_id").alias("item"), F.posexplode("signature").alias("at", "value")).select(
         "item", (F.shiftleft(F.col("at").cast("long"), 32).bitwiseOR(F.col("value").cast("long").bitwiseAND(0xFFFFFFFF))).alias("key")
     )
     shared = coordinates.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     by_item = coordinates.join(shared, "key").groupBy("item").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("found"))
     rarest = F.slice("found", F.lit(1), F.greatest(F.size("found") - (MATCHES - 1), F.lit(0)))
-    return by_item.select("item", F.explode(rarest).alias("p")).select("p.key", "item")
+    common = F.aggregate("found", F.lit(0).cast("long"), lambda total, x: total - x["n"])
+    return by_item.select("item", common.alias("order"), F.explode(rarest).alias("p")).select("p.key", "item", "order")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
