@@ -93,14 +93,17 @@ def line_classes(docs: DataFrame) -> DataFrame:
         needed = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
         at = materialize(distinct.join(needed, "line_id", "left_semi").select("line_id", "first.*"), "lines")
         text = probably_in(split_lines(docs), at).join(at, ["line_id", "doc_id", "line_no"], "left_semi").dropDuplicates(["line_id"])
-        sets = materialize(text.select("line_id", shingles(F.col("line")).alias("set")), "lines")
-        joined = pairs.join(sets.select(F.col("line_id").alias("a"), F.col("set").alias("set_a")), "a").join(
-            sets.select(F.col("line_id").alias("b"), F.col("set").alias("set_b")), "b"
-        )
-        both = F.size(F.array_intersect("set_a", "set_b"))
-        return joined.where(100 * both >= SIMILARITY_PERCENT * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
+        text = materialize(text.select("line_id", "line"), "lines")
+        joined = pairs.join(text.toDF("a", "line_a"), "a").join(text.toDF("b", "line_b"), "b")
+
+        def similar(s: Column) -> Column:
+            both = F.size(F.array_intersect(s["a"], s["b"]))
+            return 100 * both >= SIMILARITY_PERCENT * (F.size(s["a"]) + F.size(s["b"]) - both)
+
+        sets = F.struct(shingles(F.col("line_a")).alias("a"), shingles(F.col("line_b")).alias("b"))
+        return joined.where(bind(sets, similar)).select("a", "b")
 
-    postings = distinct.select(F.explode(F.array_distinct("bands")).alias("key"), F.col("line_id").alias("item"))
+    postings = distinct.select(F.explode(F.array_distinct("bands")).alias("key"), F.col("line_id").alias("item"), F.lit(0).alias("order"))
     linked = link_through_keys(postings, confirm)
     lines = distinct.join(linked, distinct["line_id"] == linked["node"], "left").where("copies > 1 or component is not null")
     lines = lines.select("line_id", "first", F.coalesce("component", "line_id").alias("component"))
