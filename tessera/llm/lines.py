@@ -4,8 +4,9 @@ A line's set is its distinct shingles of eight UTF-16 characters.  One hash func
 the line's ``SKETCH`` smallest values, and each band is three neighbouring ones
 that begin at a value divisible by ``BAND_STEP``, so that an inserted value moves
 no other band.  Two lines with a similarity of 0.8 share a band with a
-probability of over 0.99.  Lines that share one are compared on their full sets,
-and of every component of similar lines only the first in the corpus stays.
+probability of over 0.99.  Lines that share one and two thirds of their
+smallest values, as all but a few in ten thousand such pairs do, are compared on
+their full sets, and of every component of similar lines only the first in the corpus stays.
 """
 
 from __future__ import annotations
@@ -39,19 +40,20 @@ def shingles(line: Column, keep_below: Column | None = None) -> Column:
     return F.sort_array(F.array_distinct(hashes))
 
 
-def bands(line: Column) -> Column:
-    """The line's band keys.  Lines with few shingles use a band at every value."""
+def sketch(line: Column) -> Column:
+    """The ``SKETCH`` least shingle hashes of a line, in order, each cut to its upper 32 bits."""
     share = F.least(F.lit(1.0), F.lit(4.0 * SKETCH) / F.length(line))
     bound = ((share * 2 - 1) * float(2**63 - 2**11)).cast("long")
+    return F.transform(F.slice(shingles(line, bound), 1, SKETCH), lambda h: F.shiftright(h, 32).cast("int"))
 
-    def keys(lows: Column) -> Column:
-        begins = F.filter(
-            F.sequence(F.lit(0), F.greatest(F.size(lows) - 3, F.lit(0))),
-            lambda i: (F.get(lows, i) % BAND_STEP == 0) | (F.size(lows) < SKETCH) | (i == 0),
-        )
-        return F.transform(begins, lambda i: F.xxhash64(F.get(lows, i), F.get(lows, i + 1), F.get(lows, i + 2)))
 
-    return bind(F.slice(shingles(line, bound), 1, SKETCH), keys)
+def bands(lows: Column) -> Column:
+    """The band keys of a sketch.  Lines with few shingles use a band at every value."""
+    begins = F.filter(
+        F.sequence(F.lit(0), F.greatest(F.size(lows) - 3, F.lit(0))),
+        lambda i: (F.get(lows, i) % BAND_STEP == 0) | (F.size(lows) < SKETCH) | (i == 0),
+    )
+    return F.array_distinct(F.transform(begins, lambda i: F.xxhash64(F.get(lows, i), F.get(lows, i + 1), F.get(lows, i + 2))))
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -83,18 +85,23 @@ def line_classes(docs: DataFrame) -> DataFrame:
     """
     first = F.min(F.struct("doc_id", "line_no")).alias("first")
     other = F.xxhash64(F.lit(1), F.col("line"))
-    distinct = split_lines(docs).select("line_id", "doc_id", "line_no", other.alias("check"), bands(F.col("line")).alias("bands"))
+    distinct = split_lines(docs).select("line_id", "doc_id", "line_no", other.alias("check"), sketch(F.col("line")).alias("sketch"))
     distinct = distinct.groupBy("line_id").agg(
-        first, F.count("*").alias("copies"), F.min("check").alias("low"), F.max("check").alias("high"), F.any_value("bands").alias("bands")
+        first, F.count("*").alias("copies"), F.min("check").alias("low"), F.max("check").alias("high"), F.any_value("sketch").alias("sketch")
     )
-    distinct = materialize(distinct.where("low = high").select("line_id", "first", "copies", "bands"), "lines")
+    distinct = materialize(distinct.where("low = high").select("line_id", "first", "copies", "sketch"), "lines")
 
     def confirm(pairs: DataFrame) -> DataFrame:
+        sketches = distinct.select("line_id", "sketch")
+        likely = pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
+        common = F.size(F.array_intersect("sketch_a", "sketch_b"))
+        pairs = materialize(likely.where(3 * common >= 2 * F.least(F.size("sketch_a"), F.size("sketch_b"))).select("a", "b"), "pairs")
         needed = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
         at = materialize(distinct.join(needed, "line_id", "left_semi").select("line_id", "first.*"), "lines")
         text = probably_in(split_lines(docs), at).join(at, ["line_id", "doc_id", "line_no"], "left_semi").dropDuplicates(["line_id"])
         text = materialize(text.select("line_id", "line"), "lines")
-        joined = pairs.join(text.toDF("a", "line_a"), "a").join(text.toDF("b", "line_b"), "b")
+        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # comparing costs far more than its few bytes suggest
+        joined = pairs.repartition(tasks).join(text.toDF("a", "line_a"), "a").join(text.toDF("b", "line_b"), "b")
 
         def similar(s: Column) -> Column:
             both = F.size(F.array_intersect(s["a"], s["b"]))
@@ -103,7 +110,7 @@ def line_classes(docs: DataFrame) -> DataFrame:
         sets = F.struct(shingles(F.col("line_a")).alias("a"), shingles(F.col("line_b")).alias("b"))
         return joined.where(bind(sets, similar)).select("a", "b")
 
-    postings = distinct.select(F.explode(F.array_distinct("bands")).alias("key"), F.col("line_id").alias("item"), F.lit(0).alias("order"))
+    postings = distinct.select(F.explode(bands(F.col("sketch"))).alias("key"), F.col("line_id").alias("item"), F.lit(0).alias("order"))
     linked = link_through_keys(postings, confirm)
     lines = distinct.join(linked, distinct["line_id"] == linked["node"], "left").where("copies > 1 or component is not null")
     lines = lines.select("line_id", "first", F.coalesce("component", "line_id").alias("component"))
