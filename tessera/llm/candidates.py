@@ -4,7 +4,7 @@ Each key's items are first compared with the list's hub, the first in a given
 order, never all with all.  Links found that way join items into components, and a
 list whose items all lie in one component is done, which settles large groups
 of near copies at once.  Lists that still hold several components are taken up
-again with four times as many hubs, until every pair that shares a key has been
+again with sixteen times as many hubs, until every pair that shares a key has been
 compared or is known to be connected.
 """
 

@@ -4,8 +4,8 @@ A line's set is its distinct shingles of eight UTF-16 characters.  One hash func
 the line's ``SKETCH`` smallest values, and each band is three neighbouring ones
 that begin at a value divisible by ``BAND_STEP``, so that an inserted value moves
 no other band.  Two lines with a similarity of 0.8 share a band with a
-probability of over 0.99.  Lines that share one and two thirds of their
-smallest values, as all but a few in ten thousand such pairs do, are compared on
+probability of over 0.99.  Lines that share one and at least half of their
+smallest values, as all but one in ten thousand similar pairs do, are compared on
 their full sets, and of every component of similar lines only the first in the corpus stays.
 """
 
@@ -95,7 +95,7 @@ def line_classes(docs: DataFrame) -> DataFrame:
         sketches = distinct.select("line_id", "sketch")
         likely = pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
         common = F.size(F.array_intersect("sketch_a", "sketch_b"))
-        pairs = materialize(likely.where(3 * common >= 2 * F.least(F.size("sketch_a"), F.size("sketch_b"))).select("a", "b"), "pairs")
+        pairs = materialize(likely.where(2 * common >= F.least(F.size("sketch_a"), F.size("sketch_b"))).select("a", "b"), "pairs")
         needed = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
         at = materialize(distinct.join(needed, "line_id", "left_semi").select("line_id", "first.*"), "lines")
         text = probably_in(split_lines(docs), at).join(at, ["line_id", "doc_id", "line_no"], "left_semi").dropDuplicates(["line_id"])
