@@ -139,3 +139,14 @@ def raise_for_failures(report: DataFrame) -> None:
     ]
     if failed:
         raise FetchFailed(sorted(failed))
+
+
+def fetch_all(urls: DataFrame, landing_dir: str, report_dir: str, opener: Callable | None = None) -> DataFrame:
+    """Download every URL and store the report in the new folder ``report_dir``.
+
+    Raises ``FetchFailed`` after that if a URL failed, so the report is there either way.
+    """
+    fetch_archives(urls, landing_dir, opener).write.parquet(report_dir)
+    report = urls.sparkSession.read.schema(FETCH_SCHEMA).parquet(report_dir)
+    raise_for_failures(report)
+    return report

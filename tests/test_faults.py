@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.delimited import split_fields
@@ -11,6 +12,7 @@ from tessera.operators.parse import parse_lines
 from tessera.operators.quality import infer_types, null_token_profile
 from tessera.plans.pipeline import fetch_new
 from tessera.sinks.tables import load_day
+from tessera.sources.fetch import FetchFailed, fetch_all
 from tessera.sources.tables import read_table
 
 
@@ -66,3 +68,16 @@ def test_cut_download_fails_and_landed_files_are_not_fetched_again(spark, scratc
     assert report["whole.zip"].n_bytes == 10 and report["cut.zip"].path is None and "3 of 10" in report["cut.zip"].error
     again = fetch_new(spark, urls("whole.zip"), f"file:{scratch_dir}", refuse).collect()
     assert [r.n_bytes for r in again] == [10]
+
+
+def test_failed_url_ends_the_run_after_the_report(spark, scratch_dir):
+    """The addresses are made up for the test."""
+
+    def some(url, headers, timeout):
+        return (404, io.BytesIO(b"")) if "gone" in url else (200, io.BytesIO(b"x"))
+
+    urls = spark.createDataFrame([("https://example.org/here.zip",), ("https://example.org/gone.zip",)], "url string")
+    with pytest.raises(FetchFailed, match="gone.zip"):
+        fetch_all(urls, f"file:{scratch_dir}/landing", f"file:{scratch_dir}/report", some)
+    report = spark.read.parquet(f"{scratch_dir}/report").collect()
+    assert {(r.archive, r.http_status, r.n_bytes) for r in report} == {("here.zip", 200, 1), ("gone.zip", 404, None)}
