@@ -4,9 +4,9 @@ A line's set is its distinct shingles of eight UTF-16 characters.  One hash func
 the line's ``SKETCH`` smallest values, and each band is three neighbouring ones
 that begin at a value divisible by ``BAND_STEP``, so that an inserted value moves
 no other band.  Two lines with a similarity of 0.8 share a band with a
-probability of over 0.99.  Lines that share one and at least half of their
-smallest values, as all but one in ten thousand similar pairs do, are compared on
-their full sets, and of every component of similar lines only the first in the corpus stays.
+probability of over 0.99.  Lines that share one, whose parity sketches allow it and
+that have at least half of their smallest values in common, as all but one in ten
+thousand similar pairs do, are compared on their full sets, and of every component of similar lines only the first in the corpus stays.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.candidates import link_through_keys
+from tessera.llm.candidates import link_through_keys, may_be_similar
 from tessera.llm.quality_rules import bind
 from tessera.plans.workspace import materialize
 
@@ -22,6 +22,7 @@ SHINGLE_CHARS = 8
 SIMILARITY_PERCENT = 80
 SKETCH = 36
 BAND_STEP = 4
+PARITY_WORDS = 8
 
 
 def shingles(line: Column, keep_below: Column | None = None) -> Column:
@@ -47,6 +48,15 @@ def sketch(line: Column) -> Column:
     return F.transform(F.slice(shingles(line, bound), 1, SKETCH), lambda h: F.shiftright(h, 32).cast("int"))
 
 
+def parity_sketch(line: Column) -> Column:
+    """The line's set size ``n`` and ``bits``, each set where an odd number of shingles falls on it."""
+    flip = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(h, 8).bitwiseAND(63).cast("int"))
+    of_word = lambda hashes, w: F.filter(hashes, lambda h: h.bitwiseAND(PARITY_WORDS - 1) == w)
+    fold = lambda hashes: F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(flip(h)))
+    bits = lambda hashes: F.array(*(fold(of_word(hashes, w)) for w in range(PARITY_WORDS)))
+    return bind(shingles(line), lambda hashes: F.struct(F.size(hashes).alias("n"), bits(hashes).alias("bits")))
+
+
 def bands(lows: Column) -> Column:
     """The band keys of a sketch.  Lines with few shingles use a band at every value."""
     begins = F.filter(
@@ -91,27 +101,30 @@ def line_classes(docs: DataFrame) -> DataFrame:
     )
     distinct = materialize(distinct.where("low = high").select("line_id", "first", "copies", "sketch"), "lines")
 
+    posted = distinct.select(F.explode(bands(F.col("sketch"))).alias("key"), F.col("line_id").alias("item"))
+    shared = posted.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    posted = materialize(posted.join(shared.select("key"), "key"), "postings")
+    at = distinct.join(posted.select(F.col("item").alias("line_id")).distinct(), "line_id", "left_semi")
+    at = materialize(at.select("line_id", "first.*", F.col("sketch").alias("lows")), "lines")
+    found = probably_in(split_lines(docs), at).join(at, ["line_id", "doc_id", "line_no"]).dropDuplicates(["line_id"])
+    compared = materialize(found.select("line_id", "line", "lows", parity_sketch(F.col("line")).alias("sketch")), "lines")
+
     def confirm(pairs: DataFrame) -> DataFrame:
-        sketches = distinct.select("line_id", "sketch")
-        likely = pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
-        common = F.size(F.array_intersect("sketch_a", "sketch_b"))
-        pairs = materialize(likely.where(2 * common >= F.least(F.size("sketch_a"), F.size("sketch_b"))).select("a", "b"), "pairs")
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-        at = materialize(distinct.join(needed, "line_id", "left_semi").select("line_id", "first.*"), "lines")
-        text = probably_in(split_lines(docs), at).join(at, ["line_id", "doc_id", "line_no"], "left_semi").dropDuplicates(["line_id"])
-        text = materialize(text.select("line_id", "line"), "lines")
+        side = lambda name: compared.select(F.col("line_id").alias(name), F.struct("line", "lows").alias(f"of_{name}"))
         tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # comparing costs far more than its few bytes suggest
-        joined = pairs.repartition(tasks).join(text.toDF("a", "line_a"), "a").join(text.toDF("b", "line_b"), "b")
+        joined = pairs.repartition(tasks, "a", "b").join(side("a"), "a").join(side("b"), "b")
+        common = F.size(F.array_intersect("of_a.lows", "of_b.lows"))
+        joined = joined.where(2 * common >= F.least(F.size("of_a.lows"), F.size("of_b.lows")))
 
         def similar(s: Column) -> Column:
             both = F.size(F.array_intersect(s["a"], s["b"]))
             return 100 * both >= SIMILARITY_PERCENT * (F.size(s["a"]) + F.size(s["b"]) - both)
 
-        sets = F.struct(shingles(F.col("line_a")).alias("a"), shingles(F.col("line_b")).alias("b"))
+        sets = F.struct(shingles(F.col("of_a.line")).alias("a"), shingles(F.col("of_b.line")).alias("b"))
         return joined.where(bind(sets, similar)).select("a", "b")
 
-    postings = distinct.select(F.explode(bands(F.col("sketch"))).alias("key"), F.col("line_id").alias("item"), F.lit(0).alias("order"))
-    linked = link_through_keys(postings, confirm)
+    postings = posted.join(compared.select(F.col("line_id").alias("item"), "sketch"), "item").select("key", "item", F.lit(0).alias("order"), "sketch")
+    linked = link_through_keys(postings, lambda x, y: may_be_similar(x, y, PARITY_WORDS, SIMILARITY_PERCENT), confirm)
     lines = distinct.join(linked, distinct["line_id"] == linked["node"], "left").where("copies > 1 or component is not null")
     lines = lines.select("line_id", "first", F.coalesce("component", "line_id").alias("component"))
     kept = lines.groupBy("component").agg(F.min("first").alias("kept"))
