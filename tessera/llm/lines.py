@@ -25,27 +25,24 @@ BAND_STEP = 4
 PARITY_WORDS = 8
 
 
-def shingles(line: Column, keep_below: Column | None = None) -> Column:
-    """Sorted distinct hashes of the line's shingles, those below a bound if one is given.
+def shingles(line: Column) -> Column:
+    """A hash of each of the line's shingles, in their order; a shorter line is one shingle.
 
-    A shorter line is one shingle.  The line is read as UTF-16, where a shingle
-    is found by its offset and not by counting characters.
+    The line is read as UTF-16, where a shingle is found by its offset and not
+    by counting characters.
     """
-    units = F.encode(line, "UTF-16BE")
     width = F.lit(2 * SHINGLE_CHARS)
     last = lambda b: F.greatest(F.length(b) - (2 * SHINGLE_CHARS - 1), F.lit(1))
     cut = lambda b: F.transform(F.sequence(F.lit(1), last(b), F.lit(2)), lambda at: F.xxhash64(F.substring(b, at, width)))
-    hashes = bind(units, cut)
-    if keep_below is not None:
-        hashes = bind(F.struct(hashes.alias("h"), keep_below.alias("most")), lambda s: F.filter(s["h"], lambda h: h <= s["most"]))
-    return F.sort_array(F.array_distinct(hashes))
+    return bind(F.encode(line, "UTF-16BE"), cut)
 
 
 def sketch(line: Column) -> Column:
     """The ``SKETCH`` least shingle hashes of a line, in order, each cut to its upper 32 bits."""
     share = F.least(F.lit(1.0), F.lit(4.0 * SKETCH) / F.length(line))
     bound = ((share * 2 - 1) * float(2**63 - 2**11)).cast("long")
-    return F.transform(F.slice(shingles(line, bound), 1, SKETCH), lambda h: F.shiftright(h, 32).cast("int"))
+    low = bind(F.struct(shingles(line).alias("h"), bound.alias("most")), lambda s: F.filter(s["h"], lambda h: h <= s["most"]))
+    return F.transform(F.slice(F.sort_array(F.array_distinct(low)), 1, SKETCH), lambda h: F.shiftright(h, 32).cast("int"))
 
 
 def parity_sketch(line: Column) -> Column:
@@ -54,7 +51,7 @@ def parity_sketch(line: Column) -> Column:
     of_word = lambda hashes, w: F.filter(hashes, lambda h: h.bitwiseAND(PARITY_WORDS - 1) == w)
     fold = lambda hashes: F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(flip(h)))
     bits = lambda hashes: F.array(*(fold(of_word(hashes, w)) for w in range(PARITY_WORDS)))
-    return bind(shingles(line), lambda hashes: F.struct(F.size(hashes).alias("n"), bits(hashes).alias("bits")))
+    return bind(F.array_distinct(shingles(line)), lambda hashes: F.struct(F.size(hashes).alias("n"), bits(hashes).alias("bits")))
 
 
 def bands(lows: Column) -> Column:
@@ -110,18 +107,15 @@ def line_classes(docs: DataFrame) -> DataFrame:
     compared = materialize(found.select("line_id", "line", "lows", parity_sketch(F.col("line")).alias("sketch")), "lines")
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        side = lambda name: compared.select(F.col("line_id").alias(name), F.struct("line", "lows").alias(f"of_{name}"))
+        side = lambda name: compared.select(F.col("line_id").alias(name), F.struct("line", "lows", "sketch.n").alias(f"of_{name}"))
         tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # comparing costs far more than its few bytes suggest
         joined = pairs.repartition(tasks, "a", "b").join(side("a"), "a").join(side("b"), "b")
         common = F.size(F.array_intersect("of_a.lows", "of_b.lows"))
         joined = joined.where(2 * common >= F.least(F.size("of_a.lows"), F.size("of_b.lows")))
 
-        def similar(s: Column) -> Column:
-            both = F.size(F.array_intersect(s["a"], s["b"]))
-            return 100 * both >= SIMILARITY_PERCENT * (F.size(s["a"]) + F.size(s["b"]) - both)
-
-        sets = F.struct(shingles(F.col("of_a.line")).alias("a"), shingles(F.col("of_b.line")).alias("b"))
-        return joined.where(bind(sets, similar)).select("a", "b")
+        both = F.size(F.array_intersect(shingles(F.col("of_a.line")), shingles(F.col("of_b.line"))))
+        enough = (100 + SIMILARITY_PERCENT) * both >= SIMILARITY_PERCENT * (F.col("of_a.n") + F.col("of_b.n"))
+        return joined.where(enough).select("a", "b")
 
     postings = posted.join(compared.select(F.col("line_id").alias("item"), "sketch"), "item").select("key", "item", F.lit(0).alias("order"), "sketch")
     linked = link_through_keys(postings, lambda x, y: may_be_similar(x, y, PARITY_WORDS, SIMILARITY_PERCENT), confirm)
