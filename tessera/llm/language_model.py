@@ -3,8 +3,10 @@
 The network reads the three words before and after a masked one and gives a
 distribution over word classes: the corpus's most frequent words, and hashed
 groups for all others.  Every task trains a copy on its own texts, from the same
-start, and the copies are averaged by the words they have seen.  A document's
-score is the sum of its words' conditional log-probabilities.
+start, and the copies are averaged by the words they have seen.  A word's
+probability is that of its class times the word's share of the class, taken from
+the counts of all words of the corpus.  A document's score is the sum of its
+words' conditional log-probabilities.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,8 @@ REACH = 3
 WIDTH = 16
 BATCH = 2048
 RATE = 0.1
+#: What is added to each word's count; a word the corpus lacks has only that.
+UNSEEN = 0.5
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -36,6 +41,14 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(data, starts, ends, fold_case=True), first
 
 
+class Vocabulary(NamedTuple):
+    """The sorted hashes of the ``frequent`` words, the ``counts (word, n)`` of all, and the smoothed size of each group."""
+
+    frequent: np.ndarray
+    counts: DataFrame
+    sizes: np.ndarray
+
+
 class Network(NamedTuple):
     """``inputs`` has a row for each class on either side and one for no word; logits stay small as weights are clipped."""
 
@@ -116,17 +129,19 @@ def count_words(docs: DataFrame) -> DataFrame:
     return map_batches(docs.select("text"), run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def fit(docs: DataFrame) -> tuple[np.ndarray, Network]:
-    """``(frequent, network)`` learned from every text of ``docs``."""
+def fit(docs: DataFrame) -> tuple[Vocabulary, Network]:
+    """``(vocabulary, network)`` learned from every text of ``docs``."""
     counts = materialize(count_words(docs), "language_model")
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     frequent = np.sort(np.array([r.word for r in top], np.int64).view(np.uint64))
     known = {r.word: r.n for r in top}
     totals = np.zeros(CLASSES)
     totals[: len(frequent)] = [known[w] for w in frequent.view(np.int64).tolist()]
-    group = F.pmod(F.col("word"), F.lit(GROUPS))
-    for r in counts.where(~F.col("word").isin(list(known))).groupBy(group.alias("g")).agg(F.sum("n").alias("n")).collect():
+    group, sizes = F.pmod(F.col("word"), F.lit(GROUPS)), np.full(GROUPS, UNSEEN)
+    others = counts.where(~F.col("word").isin(list(known))).groupBy(group.alias("g"))
+    for r in others.agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect():
         totals[FREQUENT + r.g] = r.n
+        sizes[r.g] += r.n + UNSEEN * r.distinct
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, seen = Network.start(totals), 0
@@ -151,29 +166,69 @@ def fit(docs: DataFrame) -> tuple[np.ndarray, Network]:
         cuts = np.cumsum([w.size for w in network])[:-1]
         parts = np.split(np.array([r.w for r in merged], np.float32), cuts)
         network = Network(*(p.reshape(w.shape) for p, w in zip(parts, network, strict=True)))
-    return frequent, network
+    return Vocabulary(frequent, counts, sizes), network
 
 
-def score(docs: DataFrame, frequent: np.ndarray, network: Network) -> DataFrame:
-    """``doc_id, n_words, log_likelihood, mean_log_likelihood`` for each row of ``docs``.
+def score_classes(docs: DataFrame, frequent: np.ndarray, network: Network) -> DataFrame:
+    """``slice, doc_id, n_words, classes, uses, words``: each text's log-probability of its words' classes.
 
-    A null or empty text has no words, a likelihood of 0 and no mean.
+    ``uses`` tells the text's words outside ``frequent`` by their places in the
+    list ``words`` of its slice, which the slice's first row holds.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        task = TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(slices(batches, "text", 8_000_000)):
             hashes, first = word_hashes(batch.column("text"))
             target = classify(hashes, frequent)
             context, logs = windows(target, first), np.zeros(len(target) + 1)
             for i in range(0, len(target), BATCH):
                 logs[i + 1 : i + 1 + BATCH] = network.log_probabilities(context[i : i + BATCH], target[i : i + BATCH])
             sums = np.cumsum(logs)
-            total, n = sums[first[1:]] - sums[first[:-1]], np.diff(first)
-            mean = pa.array(total / np.maximum(n, 1), mask=n == 0)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), pa.array(n), pa.array(total), mean],
-                names=["doc_id", "n_words", "log_likelihood", "mean_log_likelihood"],
-            )
+            grouped = target >= FREQUENT
+            words, places = np.unique(hashes[grouped], return_inverse=True)
+            ends = 4 * np.concatenate([[0], np.cumsum(grouped)])[first]
+            data = places.astype(np.int32).tobytes()
+            uses = [data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            columns = [
+                pa.array(np.full(batch.num_rows, task + number)),
+                batch.column("doc_id").cast(pa.int64()),
+                pa.array(np.diff(first)),
+                pa.array(sums[first[1:]] - sums[first[:-1]]),
+                pa.array(uses, pa.binary()),
+                pa.array([words.view(np.int64)] + [None] * (batch.num_rows - 1), pa.list_(pa.int64())),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=["slice", "doc_id", "n_words", "classes", "uses", "words"])
+
+    schema = "slice long, doc_id long, n_words long, classes double, uses binary, words array<long>"
+    return map_batches(docs.select("doc_id", "text"), run, schema)
 
+
+def score(docs: DataFrame, vocabulary: Vocabulary, network: Network) -> DataFrame:
+    """``doc_id, n_words, log_likelihood, mean_log_likelihood`` for each row of ``docs``.
+
+    A null or empty text has no words, a likelihood of 0 and no mean.  Counts are
+    looked up once for each distinct word of a slice of texts, so a word that
+    stands in every text is no burden to one task.
+    """
+    scored = materialize(score_classes(docs, vocabulary.frequent, network), "language_model")
+    asked = scored.where("words is not null").select(F.col("slice").alias("of"), F.posexplode("words").alias("place", "word"))
+    found = asked.join(vocabulary.counts, "word", "left").select("of", "place", "word", F.coalesce("n", F.lit(0)).alias("n"))
+    sizes = np.log(vocabulary.sizes)
+
+    def add_shares(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        """A word's share of its group, added to the classes of one slice's texts."""
+        place, word, n = (counts.column(c).to_numpy() for c in ("place", "word", "n"))
+        shares = np.zeros(len(place))
+        shares[place] = np.log(n + UNSEEN) - sizes[word % GROUPS]
+        uses = texts.column("uses").to_pylist()
+        sums = np.concatenate([[0], np.cumsum(shares[np.frombuffer(b"".join(uses), np.int32)])])
+        ends = np.cumsum([0] + [len(u) // 4 for u in uses])
+        n_words = texts.column("n_words").to_numpy()
+        total = texts.column("classes").to_numpy() + sums[ends[1:]] - sums[ends[:-1]]
+        mean = pa.array(total / np.maximum(n_words, 1), mask=n_words == 0)
+        return pa.table([texts.column("doc_id"), pa.array(n_words), pa.array(total), mean], names=names)
+
+    names = ["doc_id", "n_words", "log_likelihood", "mean_log_likelihood"]
     schema = "doc_id long, n_words long, log_likelihood double, mean_log_likelihood double"
-    return map_batches(docs.select("doc_id", "text"), run, schema)
+    return scored.drop("words").groupBy("slice").cogroup(found.groupBy("of")).applyInArrow(add_shares, schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -47,6 +48,21 @@ def test_language_model_prefers_order(spark):
     assert sum(got[i].mean_log_likelihood for i in range(50)) / 50 > -4.0
 
 
+def test_language_model_tells_words_of_a_group_apart(spark):
+    """Words made up for the test: 400 common ones, more than there are classes, 400 rare ones and one the corpus lacks."""
+    rng = random.Random(2)
+    common, rare = [f"c{i}" for i in range(400)], [f"r{i}" for i in range(400)]
+    texts = [" ".join(rng.choices(common, k=100)) for _ in range(800)] + [" ".join(rare)]
+    vocabulary, network = language_model.fit(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2))
+    words = [*common, *rare, "nonsense"]
+    rows = spark.createDataFrame(list(enumerate(words)), "doc_id long, text string")
+    got = {r.doc_id: r.log_likelihood for r in language_model.score(rows, vocabulary, network).collect()}
+    assert min(got[i] for i in range(400)) > max(got[i] for i in range(400, 800)) + 2
+    assert sum(math.exp(got[i]) for i in range(800)) == pytest.approx(1, abs=0.02)
+    mean = sum(got[i] for i in range(400, 800)) / 400
+    assert got[800] < mean - 0.5
+
+
 def test_language_model_without_texts(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert language_model.score(empty, *language_model.fit(empty)).count() == 0
