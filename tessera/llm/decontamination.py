@@ -79,11 +79,11 @@ class TermIndex:
         self.postings = materialize(
             tokenized.select("doc_id", F.posexplode("words").alias("pos", "term")).join(vocabulary, "term"), "postings"
         )
+        self.counts = materialize(self.postings.groupBy("term").agg(F.count("*").alias("n_corpus")), "terms")
 
     def anchors(self) -> DataFrame:
         """``item_id, version, at, term``: the rarest words of every window, the first of equally rare ones."""
-        counts = self.postings.groupBy("term").agg(F.count("*").alias("n_corpus"))
-        ranked = self.places.join(materialize(counts, "terms"), "term", "left").fillna(0, "n_corpus")
+        ranked = self.places.join(self.counts, "term", "left").fillna(0, "n_corpus")
         starts = F.sequence(F.greatest(F.col("at") - (self.window - 1), F.lit(0)), F.least(F.col("at"), F.greatest(F.col("n") - self.window, F.lit(0))))
         order = Window.partitionBy("item_id", "version", "first").orderBy("n_corpus", "at")
         windows = ranked.withColumn("first", F.explode(starts)).withColumn("rank", F.row_number().over(order))
@@ -121,37 +121,48 @@ class TermIndex:
         return hits.select("doc_id", "hit.item_id", "hit.spans").where("size(spans) > 0")
 
     def near(self, words: int = NEAR_WORDS, terms: int = NEAR_TERMS) -> DataFrame:
-        """``doc_id, item_id``: the item's rarest ``terms`` words all stand in one stretch of ``words`` words.
+        """``doc_id, item_id``: the item's rarest ``terms`` words all stand within ``words`` words of the document.
 
-        Stretches begin at every half of that length.  Items of fewer distinct
-        words are matched by all they have.
+        Items of fewer distinct words are matched by all they have.  Places are
+        gathered in stretches of twice that length, which begin at every
+        ``words``, so that each span of ``words`` lies whole in one of them.
         """
-        counts = self.postings.groupBy("term").agg(F.count("*").alias("n_corpus"))
-        distinct = self.places.select("item_id", "version", "term").distinct().join(counts, "term", "left").fillna(0, "n_corpus")
-        order = Window.partitionBy("item_id", "version").orderBy("n_corpus", "term")
-        rare = distinct.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= terms)
-        asked = rare.groupBy("item_id", "version").agg(F.count("*").alias("asked"))
-        half = F.floor(F.col("pos") / (words // 2))
-        stretches = self.postings.join(rare.select("item_id", "version", "term"), "term").withColumn("stretch", F.explode(F.array(half - 1, half)))
-        met = stretches.groupBy("doc_id", "item_id", "version", "stretch").agg(F.count_distinct("term").alias("met"))
-        return met.join(asked, ["item_id", "version"]).where("met = asked").select("doc_id", "item_id").distinct()
-
-
-def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+        distinct = self.places.select("item_id", "version", "term").distinct().join(self.counts, "term", "left").fillna(0, "n_corpus")
+        item = Window.partitionBy("item_id", "version")
+        ranked = distinct.withColumn("rank", F.row_number().over(item.orderBy("n_corpus", "term")))
+        rare = ranked.where(F.col("rank") <= terms).withColumn("asked", F.count("*").over(item))
+        rare = materialize(rare.select("item_id", "version", "term", "rank", "asked"), "terms")
+        block = F.floor(F.col("pos") / words)
+        stretches = self.postings.join(rare, "term").withColumn("stretch", F.explode(F.array(block - 1, block)))
+        met = stretches.groupBy("doc_id", "item_id", "version", "asked", "stretch").agg(F.collect_set(F.struct("pos", "rank")).alias("met"))
+        ranks = lambda places: F.size(F.array_distinct(F.transform(places, lambda p: p["rank"])))
+        span = lambda first: F.filter("met", lambda p: (p["pos"] >= first["pos"]) & (p["pos"] < first["pos"] + words))
+        close = met.where(ranks(F.col("met")) == F.col("asked")).where(F.exists("met", lambda first: ranks(span(first)) == F.col("asked")))
+        return close.select("doc_id", "item_id").distinct()
+
+
+def contamination(docs: DataFrame, benchmark: DataFrame, near: bool = False) -> DataFrame:
     """``doc_id, n_words, n_hit, items, contaminated`` for each row of ``docs``.
 
     ``n_hit`` counts document words inside any window of any item, ``items`` are
     the items found, sorted as strings.  A document is contaminated when a
     twentieth of its words or more are hit.  A null or empty text has no words;
-    rows that share an id share their hits; a row without an id has none.
+    rows that share an id share their hits; a row without an id has none.  With
+    ``near`` there is also ``near_items``: the items whose rarest words stand
+    close together in the document, as they do in a reworded passage.
     """
-    hits = TermIndex(docs, benchmark).phrases().groupBy("doc_id").agg(
-        F.flatten(F.collect_list("spans")).alias("spans"), F.collect_set(F.col("item_id").cast("string")).alias("items")
-    )
-    hits = materialize(hits.select("doc_id", _covered(F.col("spans")).alias("n_hit"), F.sort_array("items").alias("items")), "hits")
+    index = TermIndex(docs, benchmark)
+    listed = F.sort_array(F.collect_set(F.col("item_id").cast("string")))
+    hits = index.phrases().groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"), listed.alias("items"))
+    hits = hits.select("doc_id", _covered(F.col("spans")).alias("n_hit"), "items")
+    if near:
+        hits = hits.join(index.near().groupBy("doc_id").agg(listed.alias("near_items")), "doc_id", "full")
+    hits = materialize(hits, "hits")
     sizes = docs.select("doc_id", F.size(split_terms(F.col("text"))).cast("long").alias("n_words"))
     joined = sizes.join(hits, "doc_id", "left").withColumn("n_hit", F.coalesce("n_hit", F.lit(0).cast("long")))
+    found = lambda name: F.coalesce(name, F.array().cast("array<string>")).alias(name)
     return joined.select(
-        "doc_id", "n_words", "n_hit", F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        "doc_id", "n_words", "n_hit", found("items"),
         ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
+        *([found("near_items")] if near else []),
     )

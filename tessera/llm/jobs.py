@@ -36,8 +36,9 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents that hold benchmark passages, and how much of them is such text."""
-    found = decontamination.contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    """Documents that hold benchmark passages, how much of them is such text, and the items they may reword."""
+    docs, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    found = decontamination.contamination(docs, benchmark, near=True)
     return found.select(
         "doc_id",
         "n_words",
@@ -45,6 +46,7 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         _sha256(F.array_join("items", ",")).alias("items_sha256"),
         "contaminated",
+        "near_items",
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from tessera.llm import jobs
 from tessera.llm.decontamination import TermIndex, contamination
 
 
@@ -54,3 +55,15 @@ def test_proximity_and_empty_tables(spark):
     assert [tuple(r) for r in TermIndex(docs, items).near().collect()] == [(1, 7)]
     assert [r.n_hit for r in contamination(docs, items.limit(0)).collect()] == [0, 0]
     assert contamination(docs.limit(0), items).count() == 0
+
+
+def test_reworded_passages_are_reported(spark, scratch_dir):
+    """An item's words in another order, with the first and the last ``gap`` words apart."""
+    gaps = {(start, gap): start * 100 + gap for start in (0, 20, 24, 49) for gap in (2, 26, 40, 49, 50, 75)}
+    text = lambda start, gap: "x " * start + "gamma alpha " + "x " * (gap - 2) + "beta" + " x" * 60
+    docs = [(i, text(*at)) for at, i in gaps.items()] + [(9999, None)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(7, "Alpha beta gamma")], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    rows = {r.doc_id: r for r in jobs.benchmark_contamination(spark, scratch_dir).collect()}
+    assert {i: r.near_items for i, r in rows.items()} == {9999: []} | {i: ["7"] if gap < 50 else [] for (_, gap), i in gaps.items()}
+    assert not any(r.n_hit or r.contaminated for r in rows.values())
