@@ -38,11 +38,17 @@ def shingles(line: Column) -> Column:
 
 
 def sketch(line: Column) -> Column:
-    """The ``SKETCH`` least shingle hashes of a line, in order, each cut to its upper 32 bits."""
+    """The ``SKETCH`` least shingle hashes of a line, in order, each cut to its upper 32 bits.
+
+    Only hashes below a bound are sorted.  Where a line repeats itself, too few
+    may lie there, and all are sorted.
+    """
     share = F.least(F.lit(1.0), F.lit(4.0 * SKETCH) / F.length(line))
     bound = ((share * 2 - 1) * float(2**63 - 2**11)).cast("long")
-    low = bind(F.struct(shingles(line).alias("h"), bound.alias("most")), lambda s: F.filter(s["h"], lambda h: h <= s["most"]))
-    return F.transform(F.slice(F.sort_array(F.array_distinct(low)), 1, SKETCH), lambda h: F.shiftright(h, 32).cast("int"))
+    below = lambda s: F.array_distinct(F.filter(s["h"], lambda h: h <= s["most"]))
+    enough = lambda s: bind(below(s), lambda low: F.when(F.size(low) >= SKETCH, low).otherwise(F.array_distinct(s["h"])))
+    low = bind(F.struct(shingles(line).alias("h"), bound.alias("most")), enough)
+    return F.transform(F.slice(F.sort_array(low), 1, SKETCH), lambda h: F.shiftright(h, 32).cast("int"))
 
 
 def parity_sketch(line: Column) -> Column:

@@ -53,5 +53,14 @@ def test_matches_all_pairs(spark):
     assert all(r.n_chars == (None if r.text is None else len(r.text)) for r in out)
 
 
+def test_lines_that_repeat_a_phrase(spark):
+    """Lines of one phrase have the same shingles, however often it stands there."""
+    rng = random.Random(4)
+    phrases = ["".join(rng.choice("abcdefghijklmnop ") for _ in range(n)) for n in (40, 60) * 8]
+    rows = [(i, phrase * times) for i, phrase in enumerate(phrases) for times in (100, 200)]
+    df = spark.createDataFrame([(2 * i + (len(t) > 100 * len(phrases[i])), t) for i, t in rows], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in deduplicate_lines(df).collect()} == {i: i % 2 for i in range(32)}
+
+
 def test_empty_table(spark):
     assert deduplicate_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
