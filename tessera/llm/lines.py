@@ -1,6 +1,7 @@
 """Fuzzy line deduplication across documents by MinHash, in Spark expressions.
 
-A line's set is its distinct shingles of eight UTF-16 characters.  One hash function gives
+A line's set is its distinct shingles of four UTF-16 characters, so that one changed
+character leaves lines of about 40 characters and more similar.  One hash function gives
 the line's ``SKETCH`` smallest values, and each band is three neighbouring ones
 that begin at a value divisible by ``BAND_STEP``, so that an inserted value moves
 no other band.  Two lines with a similarity of 0.8 share a band with a
@@ -18,7 +19,7 @@ from tessera.llm.candidates import link_through_keys, may_be_similar
 from tessera.llm.quality_rules import bind
 from tessera.plans.workspace import materialize
 
-SHINGLE_CHARS = 8
+SHINGLE_CHARS = 4
 SIMILARITY_PERCENT = 80
 SKETCH = 36
 BAND_STEP = 4

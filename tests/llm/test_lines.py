@@ -9,7 +9,7 @@ from tessera.llm.lines import deduplicate_lines
 
 def _grams(line):
     units = line.encode("utf-16-be")
-    return {units[i : i + 16] for i in range(0, max(1, len(units) - 15), 2)}
+    return {units[i : i + 8] for i in range(0, max(1, len(units) - 7), 2)}
 
 
 def _expected(rows):
@@ -53,6 +53,16 @@ def test_matches_all_pairs(spark):
     assert all(r.n_chars == (None if r.text is None else len(r.text)) for r in out)
 
 
+def test_short_lines_that_differ_in_one_character(spark):
+    rng = random.Random(5)
+    rows = []
+    for n in range(42, 78, 2):
+        line = "".join(rng.choice("abcdefghijklmnopqrst ") for _ in range(n))
+        rows += [(2 * n, line), (2 * n + 1, line[: n // 2] + "Z" + line[n // 2 + 1 :])]
+    out = deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in out} == {i: i % 2 for i, _ in rows}
+
+
 def test_lines_that_repeat_a_phrase(spark):
     """Lines of one phrase have the same shingles, however often it stands there."""
     rng = random.Random(4)
