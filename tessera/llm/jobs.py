@@ -14,7 +14,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, chat, decontamination, language_model, lines, neardup, pii, quality_model, quality_rules, records
+from tessera.llm import (
+    bpe,
+    chat,
+    decontamination,
+    divergence,
+    language_model,
+    lines,
+    neardup,
+    pii,
+    quality_model,
+    quality_rules,
+    records,
+    repeats,
+    resampling,
+)
 from tessera.plans.workspace import job_dir, materialize
 from tessera.sources.tables import read_table
 
@@ -120,3 +134,20 @@ def token_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.with_start(records.read_records(spark, folder, index), index).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twentieth of the documents drawn for being worded like the benchmark, with every document's weight."""
+    docs, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return resampling.resample(docs, benchmark)
+
+
+def source_word_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that mark each one."""
+    return divergence.source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the passages that stand anywhere else."""
+    found = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", _sha256(F.col("text")).alias("kept_sha256"))
