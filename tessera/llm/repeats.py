@@ -30,6 +30,7 @@ from tessera.plans.workspace import materialize
 
 WINDOW_WORDS = 35
 GRAM_WORDS = 10
+COMMON_RUNS = 1000
 _PLACE_BITS = np.uint64(31)
 _FACTORS = np.random.default_rng(35).integers(1, 2**63, 1024, dtype=np.uint64) | np.uint64(1)
 
@@ -148,8 +149,12 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """
     runs = materialize(_over_texts(texts.select("digest", "text"), _window_runs, window, "digest binary, run long, start int, stop int"), "repeats")
     place = F.xxhash64("digest", "start")
-    shared = runs.groupBy("run").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low != high").select("run")
-    parts = runs.join(shared, "run", "left_semi").groupBy("digest").agg(F.collect_set(F.struct("start", "stop")).alias("parts"))
+    shared = runs.groupBy("run").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.count("*").alias("n"))
+    shared = materialize(shared.where("low != high").select("run", "n"), "repeats")
+    # At most COMMON_RUNS runs can hold that part of all rows each, so these are broadcast and their rows stay spread.
+    common = F.broadcast(shared.where(F.col("n") * COMMON_RUNS > runs.count()))
+    others = runs.join(common, "run", "left_anti").join(shared, "run", "left_semi")
+    parts = runs.join(common, "run", "left_semi").union(others).groupBy("digest").agg(F.collect_set(F.struct("start", "stop")).alias("parts"))
     first = texts.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     numbered = materialize(parts.join(first, "digest").withColumn("number", F.monotonically_increasing_id()), "repeats")
     # Joined by both columns, so that the copies of one text are dealt to many tasks.
