@@ -40,6 +40,16 @@ def parse_flag(value: Column | str) -> Column:
     return F.when(text == "1", F.lit(True)).when(text == "0", F.lit(False))
 
 
+def parse_by_prefix(value: Column | str, data_type: str) -> Column:
+    """Text of a column known only by its name's prefix: plain digits or 1 and 0, with no blanks around them."""
+    value = _col(value)
+    if data_type == "bigint":
+        return F.when(value.rlike(r"^[+-]?[0-9]+\z"), value.try_cast("bigint"))
+    if data_type == "boolean":
+        return F.when(value == "1", F.lit(True)).when(value == "0", F.lit(False))
+    return value
+
+
 def size_mib(n_bytes: Column | str) -> Column:
     """Bytes in MiB to one decimal, halves rounded to even (1,310,720 -> 1.2)."""
     return F.bround(_col(n_bytes).cast("double") / F.lit(1048576.0), 1)

@@ -25,20 +25,16 @@ from pyspark.sql import functions as F
 
 from tessera.functions.charsets import decode_bytes
 from tessera.functions.delimited import split_fields, unquote
-from tessera.functions.numbers import parse_decimal_comma, parse_flag, parse_integer
+from tessera.functions.numbers import parse_by_prefix, parse_decimal_comma, parse_flag, parse_integer
 from tessera.functions.text import normalize_nulls
 from tessera.operators.releases import archive_charsets
 from tessera.plans.workspace import materialize
-from tessera.sources.layout import layout
+from tessera.sources.layout import SCHOOL_FIELD_NAMES, layout
 
 LINE_KEYS = ["archive", "member", "chunk", "line_no"]
 CHUNK_KEYS = ["archive", "member", "chunk"]
 
 
-def _pos(name: str) -> str:
-    return f"_pos_{name}"
-
-
 def charsets_for(releases: DataFrame) -> DataFrame:
     """``(archive, charset)``, stored, so that Spark knows its size when it plans the join."""
     return materialize(archive_charsets(releases).select("archive", "charset"), "sides")
@@ -54,22 +50,25 @@ def decode_lines(lines: DataFrame, releases: DataFrame, charsets: DataFrame | No
 
 
 def chunk_headers(decoded: DataFrame, columns=None) -> DataFrame:
-    """One row per chunk: its header fields, field count and known-column positions."""
+    """One row per chunk: its header fields, their count, and ``positions`` of ``columns`` (null where absent)."""
     heads = (
         decoded.filter(F.col("line_no") == 1)
         .groupBy(*CHUNK_KEYS)
         .agg(F.any_value("text").alias("header_text"))
         .withColumn("header", F.transform(split_fields("header_text"), unquote))
     )
-    positions = [
-        (F.array_position("header", F.lit(name)).cast("int") - 1).alias(_pos(name))
-        for name, _ in layout(columns)
-    ]
-    return heads.select(*CHUNK_KEYS, "header", F.size("header").alias("n_expected"), *positions)
+    # array_position gives 0 for a name that is not there, and get() null for the place before the first.
+    positions = F.transform(
+        F.array(*(F.lit(name) for name, _ in layout(columns))).cast("array<string>"),
+        lambda name: F.array_position("header", name).cast("int") - 1,
+    )
+    return heads.select(*CHUNK_KEYS, "header", F.size("header").alias("n_expected"), positions.alias("positions"))
 
 
-def _typed(raw: Column, data_type: str) -> Column:
+def _typed(raw: Column, name: str, data_type: str) -> Column:
     value = normalize_nulls(unquote(raw))
+    if name not in SCHOOL_FIELD_NAMES:
+        return parse_by_prefix(value, data_type)
     if data_type in ("int", "bigint"):
         return parse_integer(value, data_type)
     if data_type == "double":
@@ -85,15 +84,17 @@ def classify_lines(
     columns=None,
     dedupe: bool = True,
     header_lines: DataFrame | None = None,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Data lines with their header binding and a ``reason`` (null when parseable).
 
     ``dedupe`` collapses replayed rows (equal archive, member, chunk, line_no).
     Callers that keep one row per school anyway can skip it and save a shuffle.
     ``header_lines`` supplies the chunks' header rows when they are not among
-    ``lines`` (a stream batch whose headers arrived earlier).
+    ``lines`` (a stream batch whose headers arrived earlier).  ``carry`` names
+    further columns of ``lines`` to keep.
     """
-    base = lines.select(*LINE_KEYS, "line")
+    base = lines.select(*LINE_KEYS, "line", *carry)
     charsets = charsets_for(releases)
     heads = base if header_lines is None else header_lines.select(*LINE_KEYS, "line")
     # Headers come from line 1 rows only; replayed headers collapse in the grouping.
@@ -114,8 +115,8 @@ def classify_lines(
 def typed_columns(columns=None) -> list[Column]:
     """Field columns picked by header position, null-mapped and cast."""
     return [
-        _typed(F.get(F.col("fields"), F.col(_pos(name))), data_type).alias(name)
-        for name, data_type in layout(columns)
+        _typed(F.get("fields", F.get("positions", F.lit(i))), name, data_type).alias(name)
+        for i, (name, data_type) in enumerate(layout(columns))
     ]
 
 
@@ -126,14 +127,16 @@ def parse_lines(
     dedupe: bool = True,
     extra: tuple[str, ...] = (),
     header_lines: DataFrame | None = None,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Typed rows: ``archive, chunk, line_no`` plus every field column.
 
-    ``extra`` keeps more of the intermediate columns (``member``, ``text``).
+    ``extra`` keeps more of the intermediate columns (``member``, ``text``), and
+    ``carry`` further columns of ``lines``.
     """
-    classified = classify_lines(lines, releases, columns, dedupe, header_lines)
+    classified = classify_lines(lines, releases, columns, dedupe, header_lines, carry)
     kept = classified.filter(F.col("reason").isNull())
-    return kept.select("archive", "chunk", "line_no", *extra, *typed_columns(columns))
+    return kept.select("archive", "chunk", "line_no", *extra, *carry, *typed_columns(columns))
 
 
 def quarantine_lines(
@@ -165,6 +168,23 @@ def field_values(lines: DataFrame, releases: DataFrame, dedupe: bool = True) ->
     )
 
 
+def header_names(lines: DataFrame, releases: DataFrame) -> list[str]:
+    """Every column name that any chunk's header holds, in order of first position, then of name."""
+    names = header_layouts(lines, releases).select(F.posexplode("header").alias("at", "name")).where("name != ''")
+    first = names.groupBy("name").agg(F.min("at").alias("at")).orderBy("at", "name")
+    return [row["name"] for row in first.collect()]
+
+
+def parse_all_columns(lines: DataFrame, releases: DataFrame) -> DataFrame:
+    """Typed rows with every column that a header names, known to the layout or not.
+
+    Known columns come first.  The output schema follows the data, so the headers
+    are read when this is called.
+    """
+    found = header_names(lines, releases)
+    return parse_lines(lines, releases, (*SCHOOL_FIELD_NAMES, *(n for n in found if n not in SCHOOL_FIELD_NAMES)))
+
+
 def header_layouts(lines: DataFrame, releases: DataFrame) -> DataFrame:
     """Per chunk: ``archive, member, chunk, census_year`` and its header names."""
     decoded = decode_lines(lines.filter(F.col("line_no") == 1).select(*LINE_KEYS, "line"), releases)

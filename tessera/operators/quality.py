@@ -190,7 +190,7 @@ def layout_drift(lines: DataFrame, releases: DataFrame) -> DataFrame:
 def decimal_comma_values(lines: DataFrame, releases: DataFrame, column: str = "NU_LATITUDE") -> DataFrame:
     """Decimal-comma text of ``column`` on parsed lines beside its numeric value."""
     kept = classify_lines(lines, releases, columns=(column,)).filter(F.col("reason").isNull())
-    raw = normalize_nulls(unquote(F.get(F.col("fields"), F.col(f"_pos_{column}"))))
+    raw = normalize_nulls(unquote(F.get("fields", F.get("positions", F.lit(0)))))
     return (
         kept.select("archive", "chunk", "line_no", raw.alias("_raw"))
         .filter(F.col("_raw").isNotNull())

@@ -72,16 +72,14 @@ HISTORY_COLUMNS = (
 
 
 def type_for(name: str) -> str:
-    """Declared type of a school-file column, by name, for columns not listed."""
+    """A column's listed type, or for columns not listed the one its prefix stands for."""
     known = dict(SCHOOL_COLUMNS)
     if name in known:
         return known[name]
     if name.startswith("IN_"):
         return "boolean"
-    if name.startswith("CO_"):
+    if name.startswith(("CO_", "NU_", "TP_", "QT_")):
         return "bigint"
-    if name.startswith(("NU_", "TP_", "QT_")):
-        return "int"
     return "string"
 
 
