@@ -19,14 +19,18 @@ from tessera.operators.current import (
     merge_history,
     merged_history,
 )
+from tessera.operators.dimension import school_versions
+from tessera.operators.nearest import nearest_secondary_schools
 from tessera.operators.parse import LINE_KEYS, parse_lines, quarantine_lines
 from tessera.operators.releases import latest_release_per_year, release_charsets
 from tessera.plans.workspace import materialize
+from tessera.sinks.parts import update_parts
 from tessera.sinks.tables import publish_table
 from tessera.sources.tables import read_table
 
 CURRENT_TABLE = "census_schools"
 HISTORY_TABLE = "census_history"
+DIMENSION_TABLE = "school_dimension"
 QUARANTINE_TABLE = "census_quarantine"
 RULES_TABLE = "census_row_rules"
 
@@ -90,12 +94,18 @@ def load_current_census(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_into_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the current census into the history and publish ``census_history``."""
+    """Upsert the current census into the stored ``census_history``, of which only changed years are replaced."""
     merged = merge_history(
         _history(spark, tables_dir),
         current_candidates(_lines(spark, tables_dir), _releases(spark, tables_dir)),
     )
-    return publish_table(merged, HISTORY_TABLE)
+    return update_parts(merged, HISTORY_TABLE, F.col("NU_ANO_CENSO"))
+
+
+def school_history_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the stored school dimension up to date: versions closed in earlier years are not written again."""
+    versions = school_versions(merge_into_history(spark, tables_dir))
+    return update_parts(versions, DIMENSION_TABLE, F.coalesce("valid_to", F.lit(9999)))
 
 
 def charsets_per_release(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,3 +329,8 @@ def municipality_snapshot(spark: SparkSession, tables_dir: str, municipality: in
     explore.select_columns(snapshot).count()
     explore.search(snapshot).count()
     return snapshot
+
+
+def nearest_secondary_school(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each active primary school without secondary classes, the nearest active school that has them."""
+    return nearest_secondary_schools(_current(spark, tables_dir))

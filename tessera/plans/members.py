@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.dictionary import check_against_dictionary, describe_columns
 from tessera.operators.parse import LINE_KEYS, parse_all_columns, parse_lines, quarantine_lines
 from tessera.operators.recovery import recovered_schools
-from tessera.plans.census import QUARANTINE_TABLE
+from tessera.operators.releases import latest_release_per_year
+from tessera.plans.census import CURRENT_TABLE, QUARANTINE_TABLE, load_current_census
 from tessera.plans.workspace import materialize
 from tessera.sinks.tables import publish_table
 from tessera.sources.layout import SCHOOL_FIELD_NAMES
@@ -54,3 +56,20 @@ def parse_record_files(folder: str, releases: DataFrame) -> DataFrame:
     bad = quarantine_lines(ended, releases, dedupe=False).select(*endless.columns).union(endless)
     publish_table(bad.drop("member").withColumnRenamed("line_no", "record_no"), RECORD_QUARANTINE_TABLE)
     return parse_lines(ended, releases, dedupe=False, carry=("first_line",)).withColumnRenamed("line_no", "record_no")
+
+
+def check_dictionaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check the full-width files against their archives' dictionaries.
+
+    The latest year's descriptions become comments on the columns of the published
+    census table, which is built first where there is none.
+    """
+    lines, releases, archives = (read_table(spark, tables_dir, name) for name in ("member_lines", "census_releases", "archive_blobs"))
+    checked = materialize(check_against_dictionary(lines, releases, archives), "dictionary")
+    described = checked.where("description is not null").join(latest_release_per_year(releases), "archive")
+    newest = described.agg(F.max("census_year").alias("census_year"))
+    rows = described.join(newest, "census_year").select("column_name", "description").collect()
+    if not spark.catalog.tableExists(CURRENT_TABLE):
+        load_current_census(spark, tables_dir)
+    describe_columns(spark, CURRENT_TABLE, dict(map(tuple, rows)))
+    return checked
