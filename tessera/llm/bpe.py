@@ -22,6 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.llm.chunks import ChunkEncoder
 from tessera.llm.textbytes import map_batches, slices
@@ -31,7 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Words of more bytes contract all pairs of the lowest rank at once, which gives the same tokens in fewer steps.
 LONG_WORD = 100
-WORDS_PER_QUERY = 50_000
+WORDS_PER_QUERY = 20_000
 
 MERGES_SQL = """
 create table merges as
@@ -96,13 +97,13 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.split = regex.compile(pattern).findall
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         listed = pa.table({"id": pa.array(ranks.values(), pa.int32()), "hex": [piece.hex() for piece in ranks]})
         self.db.register("listed", listed)
         self.db.execute("create table vocabulary as select * from listed")
         self.db.execute(MERGES_SQL)
-        self.words = ChunkEncoder(self._merge_all, "<u4", limit=600_000)
-        self.chunks = ChunkEncoder(self._encode_chunks, "<u4", limit=200_000)
+        self.words = ChunkEncoder(self._merge_all, "<u4", limit=300_000)
+        self.chunks = ChunkEncoder(self._encode_chunks, "<u4", limit=100_000)
 
     def _merge(self, words: list[bytes], sql: str) -> list[bytes]:
         """The ids of each distinct non-empty word."""
@@ -166,39 +167,55 @@ def _with_binary(df: DataFrame, name: str):
     return df.drop(name).withColumn(name, F.lit(None).cast("binary")).schema
 
 
+def _encode_batch(codec: Codec, batch: pa.RecordBatch, text: str) -> pa.RecordBatch:
+    ids, bounds = codec.chunks.encode(batch.column(text))
+    offsets = pa.py_buffer((bounds * 4).astype(np.int32).tobytes())
+    values = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, offsets, pa.py_buffer(ids.tobytes())])
+    return _with_column(batch, "ids", values)
+
+
+def _decode_batch(codec: Codec, batch: pa.RecordBatch) -> pa.RecordBatch:
+    data = batch.column("ids").fill_null(b"").to_pylist()
+    bounds = np.concatenate(([0], np.cumsum([len(x) // 4 for x in data])))
+    return _with_column(batch, "decoded", pa.array(codec.decode(np.frombuffer(b"".join(data), "<u4"), bounds), pa.binary()))
+
+
+def _over_batches(df: DataFrame, rank_file: str, pattern: str, column: str, work, schema: StructType) -> DataFrame:
+    """``work(codec, batch)`` over the rows; the rank file is read once, on Spark's driver."""
+    ranks = df.sparkSession.sparkContext.broadcast(Path(rank_file).read_bytes())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(ranks.value, pattern)
+        yield from (work(codec, batch) for batch in slices(batches, column))
+
+    return map_batches(df, run, schema)
+
+
 def encode(docs: DataFrame, rank_file: str, text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``ids``: the text's token ids as little-endian unsigned 32-bit integers.
 
     Special tokens' names in a text are ordinary text.  A null or empty text has
     no ids.  One output row per input row; a column already named ``ids`` is
-    replaced.  The rank file is read once, on Spark's driver.
+    replaced.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(Path(rank_file).read_bytes())
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks.value, pattern)
-        for batch in slices(batches, text):
-            ids, bounds = codec.chunks.encode(batch.column(text))
-            offsets = pa.py_buffer((bounds * 4).astype(np.int32).tobytes())
-            values = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, offsets, pa.py_buffer(ids.tobytes())])
-            yield _with_column(batch, "ids", values)
-
-    return map_batches(docs, run, _with_binary(docs, "ids"))
+    work = lambda codec, batch: _encode_batch(codec, batch, text)
+    return _over_batches(docs, rank_file, pattern, text, work, _with_binary(docs, "ids"))
 
 
 def decode(encoded: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``decoded``: the bytes that the row's ``ids`` stand for; null ids give no bytes."""
-    ranks = encoded.sparkSession.sparkContext.broadcast(Path(rank_file).read_bytes())
+    return _over_batches(encoded, rank_file, pattern, "ids", _decode_batch, _with_binary(encoded, "decoded"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks.value, pattern)
-        for batch in slices(batches, "ids"):
-            data = batch.column("ids").fill_null(b"")
-            bounds = np.concatenate(([0], np.cumsum([len(x) // 4 for x in data.to_pylist()])))
-            ids = np.frombuffer(b"".join(data.to_pylist()), "<u4")
-            yield _with_column(batch, "decoded", pa.array(codec.decode(ids, bounds), pa.binary()))
 
-    return map_batches(encoded, run, _with_binary(encoded, "decoded"))
+def round_trip(docs: DataFrame, rank_file: str, text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Add ``ids`` and the ``decoded`` bytes that they stand for.
+
+    Both steps share a task's one database, where ``decode`` after ``encode`` would
+    hold two.
+    """
+    work = lambda codec, batch: _decode_batch(codec, _encode_batch(codec, batch, text))
+    both = docs.drop("ids", "decoded").withColumns({name: F.lit(None).cast("binary") for name in ("ids", "decoded")})
+    return _over_batches(docs, rank_file, pattern, text, work, both.schema)
 
 
 def default_rank_file() -> str:

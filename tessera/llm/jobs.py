@@ -104,8 +104,8 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes they decode to."""
     rank_file = bpe.default_rank_file()
-    encoded = bpe.encode(read_table(spark, tables_dir, "documents").select("doc_id", "text"), rank_file).select("doc_id", "ids")
-    return bpe.decode(encoded, rank_file).select(
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return bpe.round_trip(docs, rank_file).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -32,6 +32,8 @@ def test_encoding_matches_library_and_decodes(spark, texts):
     for r in rows:
         assert np.frombuffer(r.ids, "<u4").tolist() == plain.encode_ordinary(r.text or "")
         assert bytes(r.decoded) == (r.text or "").encode()
+    both = [(r.doc_id, r.ids, r.decoded) for r in bpe.round_trip(df, path).collect()]
+    assert both == [(r.doc_id, r.ids, r.decoded) for r in rows]
     assert bpe.encode(df.limit(0), path).count() == 0
 
 
