@@ -41,7 +41,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids per document, with whether they decode to its text."""
     rank_file = bpe.default_rank_file()
-    both = bpe.decode(bpe.encode(docs.select("doc_id", "text"), rank_file), rank_file)
+    both = bpe.round_trip(docs.select("doc_id", "text"), rank_file)
     intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", intact.alias("intact"))
 
