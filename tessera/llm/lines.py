@@ -1,18 +1,19 @@
 """Fuzzy line deduplication across documents by MinHash, in Spark expressions.
 
 A line's set is its distinct shingles of four UTF-16 characters, so that one changed
-character leaves lines of about 40 characters and more similar.  One hash function gives
-the line's ``SKETCH`` smallest values, and each band is three neighbouring ones
-that begin at a value divisible by ``BAND_STEP``, so that an inserted value moves
-no other band.  Two lines with a similarity of 0.8 share a band with a
-probability of over 0.99.  Lines that share one, whose parity sketches allow it and
-that have at least half of their smallest values in common, as all but one in ten
-thousand similar pairs do, are compared on their full sets, and of every component of similar lines only the first in the corpus stays.
+character leaves lines of about 40 characters and more similar.  Short shingles are
+common to most long lines, though, and would bring these all together.  So candidates
+come from shingles of eight characters, of which similar lines still share many.  One
+hash function gives the line's ``SKETCH`` smallest values, and each band is three
+neighbouring ones that begin at a value divisible by ``BAND_STEP``, so that an inserted
+value moves no other band.  Lines that share a band and whose parity sketches allow it
+are compared on their full sets, and of every component of similar lines only the first
+in the corpus stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.candidates import link_through_keys, may_be_similar
@@ -21,25 +22,26 @@ from tessera.plans.workspace import materialize
 
 SHINGLE_CHARS = 4
 SIMILARITY_PERCENT = 80
+SIGNATURE_CHARS = 8
 SKETCH = 36
-BAND_STEP = 4
+BAND_STEP = 2
 PARITY_WORDS = 8
 
 
-def shingles(line: Column) -> Column:
+def shingles(line: Column, chars: int = SHINGLE_CHARS) -> Column:
     """A hash of each of the line's shingles, in their order; a shorter line is one shingle.
 
     The line is read as UTF-16, where a shingle is found by its offset and not
     by counting characters.
     """
-    width = F.lit(2 * SHINGLE_CHARS)
-    last = lambda b: F.greatest(F.length(b) - (2 * SHINGLE_CHARS - 1), F.lit(1))
+    width = F.lit(2 * chars)
+    last = lambda b: F.greatest(F.length(b) - (2 * chars - 1), F.lit(1))
     cut = lambda b: F.transform(F.sequence(F.lit(1), last(b), F.lit(2)), lambda at: F.xxhash64(F.substring(b, at, width)))
     return bind(F.encode(line, "UTF-16BE"), cut)
 
 
 def sketch(line: Column) -> Column:
-    """The ``SKETCH`` least shingle hashes of a line, in order, each cut to its upper 32 bits.
+    """The ``SKETCH`` least hashes of a line's longer shingles, in order, each cut to its upper 32 bits.
 
     Only hashes below a bound are sorted.  Where a line repeats itself, too few
     may lie there, and all are sorted.
@@ -48,7 +50,7 @@ def sketch(line: Column) -> Column:
     bound = ((share * 2 - 1) * float(2**63 - 2**11)).cast("long")
     below = lambda s: F.array_distinct(F.filter(s["h"], lambda h: h <= s["most"]))
     enough = lambda s: bind(below(s), lambda low: F.when(F.size(low) >= SKETCH, low).otherwise(F.array_distinct(s["h"])))
-    low = bind(F.struct(shingles(line).alias("h"), bound.alias("most")), enough)
+    low = bind(F.struct(shingles(line, SIGNATURE_CHARS).alias("h"), bound.alias("most")), enough)
     return F.transform(F.slice(F.sort_array(low), 1, SKETCH), lambda h: F.shiftright(h, 32).cast("int"))
 
 
@@ -106,20 +108,18 @@ def line_classes(docs: DataFrame) -> DataFrame:
     distinct = materialize(distinct.where("low = high").select("line_id", "first", "copies", "sketch"), "lines")
 
     posted = distinct.select(F.explode(bands(F.col("sketch"))).alias("key"), F.col("line_id").alias("item"))
-    shared = posted.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    posted = materialize(posted.join(shared.select("key"), "key"), "postings")
+    in_key = Window.partitionBy("key").orderBy("item")
+    beside = posted.select("*", F.lag("item").over(in_key).alias("before"), F.lead("item").over(in_key).alias("after"))
+    posted = materialize(beside.where("before is not null or after is not null").select("key", "item"), "postings")
     at = distinct.join(posted.select(F.col("item").alias("line_id")).distinct(), "line_id", "left_semi")
-    at = materialize(at.select("line_id", "first.*", F.col("sketch").alias("lows")), "lines")
+    at = materialize(at.select("line_id", "first.*"), "lines")
     found = probably_in(split_lines(docs), at).join(at, ["line_id", "doc_id", "line_no"]).dropDuplicates(["line_id"])
-    compared = materialize(found.select("line_id", "line", "lows", parity_sketch(F.col("line")).alias("sketch")), "lines")
+    compared = materialize(found.select("line_id", "line", parity_sketch(F.col("line")).alias("sketch")), "lines")
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        side = lambda name: compared.select(F.col("line_id").alias(name), F.struct("line", "lows", "sketch.n").alias(f"of_{name}"))
+        side = lambda name: compared.select(F.col("line_id").alias(name), F.struct("line", "sketch.n").alias(f"of_{name}"))
         tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # comparing costs far more than its few bytes suggest
         joined = pairs.repartition(tasks, "a", "b").join(side("a"), "a").join(side("b"), "b")
-        common = F.size(F.array_intersect("of_a.lows", "of_b.lows"))
-        joined = joined.where(2 * common >= F.least(F.size("of_a.lows"), F.size("of_b.lows")))
-
         both = F.size(F.array_intersect(shingles(F.col("of_a.line")), shingles(F.col("of_b.line"))))
         enough = (100 + SIMILARITY_PERCENT) * both >= SIMILARITY_PERCENT * (F.col("of_a.n") + F.col("of_b.n"))
         return joined.where(enough).select("a", "b")

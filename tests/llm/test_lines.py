@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from tessera.llm.lines import deduplicate_lines
 
@@ -74,3 +75,21 @@ def test_lines_that_repeat_a_phrase(spark):
 
 def test_empty_table(spark):
     assert deduplicate_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_recall_on_real_lines(spark, data_root):
+    """Of all similar pairs among real lines, at least 99 in 100 end up in one class."""
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    lines = sorted({x for r in docs.collect() for x in (r.text or "").split("\n") if x.strip(" \t\n\x0b\x0c\r")})
+    sets, holders, pairs = [_grams(x) for x in lines], {}, set()
+    for i, grams in enumerate(sets):
+        common = Counter(j for g in grams for j in holders.get(g, ()))
+        pairs |= {(i, j) for j, n in common.items() if 100 * n >= 80 * (len(grams) + len(sets[j]) - n)}
+        for g in grams:
+            holders.setdefault(g, []).append(i)
+    # Each line as a document of its own: lines of one class leave one behind.
+    df = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    gone = {r.doc_id for r in deduplicate_lines(df).where("n_removed > 0").collect()}
+    assert len(pairs) > 30
+    assert sum(max(pair) in gone for pair in pairs) >= 0.99 * len(pairs)
+    assert gone <= {max(pair) for pair in pairs} | {min(pair) for pair in pairs}
