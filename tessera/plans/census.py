@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import analytics, approx, explore, identity, quality
+from tessera.operators import analytics, approx, explore, identity, imputation, quality
 from tessera.operators.current import (
     current_candidates,
     current_census,
@@ -334,3 +334,8 @@ def municipality_snapshot(spark: SparkSession, tables_dir: str, municipality: in
 def nearest_secondary_school(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each active primary school without secondary classes, the nearest active school that has them."""
     return nearest_secondary_schools(_current(spark, tables_dir))
+
+
+def impute_location_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A predicted urban/rural code for each row of the merged history that lacks one."""
+    return imputation.impute_locations(_merged(spark, tables_dir))
