@@ -65,14 +65,14 @@ def fit(labelled: DataFrame, label: str = "label", shrinkage: float = SHRINKAGE)
     """Fit on rows of the features and a 0/1 ``label``; other labels are ignored.
 
     A class without rows takes the other's place with equal weight, so every
-    score is then one half.  Raises ``ValueError`` where no row has a label.
+    score is then one half, as it is where no row has a label.
     """
     d = len(FEATURES)
     products = [F.sum(F.col(FEATURES[i]) * F.col(FEATURES[j])) for i in range(d) for j in range(i, d)]
     sums = labelled.where(F.col(label).isin(0, 1)).groupBy(label).agg(F.count("*"), *(F.sum(f) for f in FEATURES), *products)
     rows = {r[0]: np.array(r[1:], float) for r in sums.collect()}
     if not rows:
-        raise ValueError("no labelled rows to learn from")
+        return Discriminant(np.zeros(2), np.zeros((2, d)), np.stack([np.eye(d)] * 2))
     rows = {c: rows.get(c, rows.get(1 - c)) for c in (0, 1)}
     means, spreads = [], []
     for n, *rest in (rows[0], rows[1]):

@@ -128,10 +128,10 @@ def read_records(spark: SparkSession, folder: str, index: DataFrame) -> DataFram
     and ``first_token`` counts the ids before the record in its file.  Files are
     read whole, one task each, and every checksum is verified.
     """
-    parts = index.select("part").distinct()
+    parts = sorted(r.part for r in index.select("part").distinct().collect())  # one row per file
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for batch in batches for p in batch.column("part").to_pylist()):
+        for part in (parts[i] for batch in batches for i in batch.column("id").to_pylist()):
             store, path = _file(folder, f"part-{part:06d}.rec")
             first, rows, held = 0, [], 0
             with store.open_input_stream(path, buffer_size=1 << 20) as stream:
@@ -145,7 +145,7 @@ def read_records(spark: SparkSession, folder: str, index: DataFrame) -> DataFram
                         rows, held = [], 0
             yield _records(rows)
 
-    return map_batches(parts.repartition("part"), run, _RECORDS)
+    return map_batches(spark.range(0, len(parts), 1, max(len(parts), 1)), run, _RECORDS)
 
 
 def _records(rows: list[tuple]) -> pa.RecordBatch:

@@ -25,10 +25,10 @@ def test_quality_on_held_out_rows(spark, data_root):
 def test_quality_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 0), (2, "", 1), (None, "a b " * 50000, 1)], "doc_id long, text string, length int")
     rows = quality_model.with_features(docs)
-    with pytest.raises(ValueError, match="no labelled"):
-        quality_model.fit(rows.withColumn("label", F.lit(None).cast("int")))
-    scores = quality_model.score(rows, quality_model.fit(rows.withColumn("label", F.lit(1)))).collect()
-    assert [r.score for r in scores] == [0.5] * 3
+    for label in (None, 1):
+        model = quality_model.fit(rows.withColumn("label", F.lit(label).cast("int")))
+        assert [r.score for r in quality_model.score(rows, model).collect()] == [0.5] * 3
+        assert quality_model.score(rows.limit(0), model).count() == 0
 
 
 def test_language_model_prefers_order(spark):

@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm import bpe, records
@@ -44,7 +45,9 @@ def test_records_round_trip_in_document_order(spark, texts, scratch_dir):
     ids = [*range(len(texts) - 3), 3, None, None]
     df = spark.createDataFrame(list(zip(texts, ids, strict=True)), "text string, doc_id long").repartition(3)
     index = records.write_records(df, scratch_dir, file)
-    found = records.with_start(records.read_records(spark, scratch_dir, index), index).orderBy("start").collect()
+    read = records.read_records(spark, scratch_dir, index)
+    assert read.groupBy(F.spark_partition_id()).agg(F.count_distinct("part").alias("files")).where("files > 1").isEmpty()
+    found = records.with_start(read, index).orderBy("start").collect()
     own = sorted(zip(ids, texts, strict=True), key=lambda r: (r[0] is not None, r[0] or 0, r[1] is not None, r[1] or ""))
     start = 0
     for r, (doc_id, text) in zip(found, own, strict=True):
@@ -55,6 +58,12 @@ def test_records_round_trip_in_document_order(spark, texts, scratch_dir):
     assert records.read_one(scratch_dir, row.part, row.offset, row.n_bytes)[0] == 5
 
 
+def test_records_of_an_empty_table(spark, scratch_dir):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    index = records.write_records(docs, scratch_dir, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert records.with_start(records.read_records(spark, scratch_dir, index), index).count() == 0
+
+
 def test_damaged_records_are_noticed():
     whole = records.frame(b"abc") + records.frame(b"defg")
     read = lambda data: list(records.frames(io.BytesIO(data)))
