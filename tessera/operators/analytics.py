@@ -259,6 +259,7 @@ def enrolment_rank_within_state(merged: DataFrame) -> DataFrame:
         & F.col("SG_UF").isNotNull()
         & F.col("QT_MAT_BAS").isNotNull()
     ).select("NU_ANO_CENSO", "SG_UF", "CO_ENTIDADE", "QT_MAT_BAS")
+    kept = materialize(kept, "ranked")  # read twice
     group = ["NU_ANO_CENSO", "SG_UF"]
     hist = kept.groupBy(*group, "QT_MAT_BAS").agg(F.count(F.lit(1)).alias("_k"))
     desc = Window.partitionBy(*group).orderBy(F.desc("QT_MAT_BAS"))

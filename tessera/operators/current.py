@@ -12,6 +12,8 @@ of history rows and current-release lines, so the merge costs one shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,25 +26,24 @@ from tessera.sources.layout import HISTORY_COLUMNS, SCHOOL_FIELD_NAMES
 SCHOOL_KEYS = ["NU_ANO_CENSO", "CO_ENTIDADE"]
 
 
-def current_candidates(lines: DataFrame, releases: DataFrame) -> DataFrame:
+def current_candidates(lines: DataFrame, releases: DataFrame, columns: Sequence[str] = SCHOOL_FIELD_NAMES) -> DataFrame:
     """Parsed lines of each year's latest release, keys non-null, not yet reduced.
 
-    Columns: field columns, ``release_id``, ``chunk``, ``line_no``.
+    Columns: the field ``columns``, keys included, and ``release_id``, ``chunk``, ``line_no``.
     """
     chosen = materialize(latest_release_per_year(releases).select("archive", "release_id"), "sides")
     selected = lines.join(chosen.select("archive"), "archive", "left_semi")
-    parsed = parse_lines(selected, releases, dedupe=False)
+    parsed = parse_lines(selected, releases, columns, dedupe=False)
     return (
         parsed.join(chosen, "archive")
         .filter(F.col("NU_ANO_CENSO").isNotNull() & F.col("CO_ENTIDADE").isNotNull())
-        .select(*SCHOOL_FIELD_NAMES, "release_id", "chunk", "line_no")
+        .select(*columns, "release_id", "chunk", "line_no")
     )
 
 
 def reduce_current(candidates: DataFrame) -> DataFrame:
     """One row per (year, school): the largest (chunk, line_no); replays are identical."""
-    reduced = latest_by_key(candidates, SCHOOL_KEYS, ["chunk", "line_no"])
-    return reduced.select(*SCHOOL_FIELD_NAMES, "release_id")
+    return latest_by_key(candidates, SCHOOL_KEYS, ["chunk", "line_no"], [*SCHOOL_FIELD_NAMES, "release_id"])
 
 
 def current_census(lines: DataFrame, releases: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def latest_history(history: DataFrame) -> DataFrame:
     return latest_by_key(history, SCHOOL_KEYS, ["loaded_at"])
 
 
-def merge_history(history: DataFrame, candidates: DataFrame) -> DataFrame:
+def merge_history(history: DataFrame, candidates: DataFrame, columns: Sequence[str] = HISTORY_COLUMNS) -> DataFrame:
     """Upsert current-release rows into the history; ``source`` tells which won.
 
     ``candidates`` are current-release lines (``current_candidates``) or an
@@ -64,7 +65,7 @@ def merge_history(history: DataFrame, candidates: DataFrame) -> DataFrame:
     null_int = F.lit(None).cast("int")
     null_long = F.lit(None).cast("bigint")
     old = history.select(
-        *HISTORY_COLUMNS,
+        *columns,
         F.lit("history").alias("source"),
         F.struct(
             F.lit(0).alias("p"),
@@ -74,7 +75,7 @@ def merge_history(history: DataFrame, candidates: DataFrame) -> DataFrame:
         ).alias("_order"),
     )
     new = candidates.select(
-        *HISTORY_COLUMNS,
+        *columns,
         F.lit("release").alias("source"),
         F.struct(
             F.lit(1).alias("p"),
@@ -83,13 +84,18 @@ def merge_history(history: DataFrame, candidates: DataFrame) -> DataFrame:
             F.col("line_no").cast("bigint").alias("l"),
         ).alias("_order"),
     )
-    merged = latest_by_key(old.unionByName(new), SCHOOL_KEYS, ["_order"])
-    return merged.drop("_order")
+    return latest_by_key(old.unionByName(new), SCHOOL_KEYS, ["_order"], [*columns, "source"])
+
 
+def merged_history(
+    history: DataFrame, lines: DataFrame, releases: DataFrame, years=(2015, 2025), columns: Sequence[str] = HISTORY_COLUMNS
+) -> DataFrame:
+    """Merged history restricted to census years ``years`` (inclusive).
 
-def merged_history(history: DataFrame, lines: DataFrame, releases: DataFrame, years=(2015, 2025)) -> DataFrame:
-    """Merged history restricted to census years ``years`` (inclusive)."""
-    merged = merge_history(history, current_candidates(lines, releases))
+    Besides the keys only ``columns`` are parsed and shuffled.
+    """
+    columns = [c for c in HISTORY_COLUMNS if c in (*SCHOOL_KEYS, *columns)]
+    merged = merge_history(history, current_candidates(lines, releases, columns), columns)
     lo, hi = years
     return merged.filter(F.col("NU_ANO_CENSO").between(lo, hi))
 

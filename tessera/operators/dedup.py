@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per ``keys``: the row with the greatest ``order`` tuple, columns kept in place."""
-    payload = [c for c in df.columns if c not in keys]
+def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per ``keys``: the row with the greatest ``order`` tuple, columns kept in place.
+
+    ``columns`` names those to keep, at least one of them no key; the others never reach the shuffle.
+    """
+    columns = df.columns if columns is None else columns
+    payload = [c for c in columns if c not in keys]
     reduced = df.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.struct(*order)).alias("_row"))
-    return reduced.select(*[F.col(c) if c in keys else F.col(f"_row.{c}") for c in df.columns])
+    return reduced.select(*[F.col(c) if c in keys else F.col(f"_row.{c}") for c in columns])

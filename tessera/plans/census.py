@@ -59,8 +59,10 @@ def _current(spark, tables_dir) -> DataFrame:
     return current_census(_lines(spark, tables_dir), _releases(spark, tables_dir))
 
 
-def _merged(spark, tables_dir) -> DataFrame:
-    return merged_history(_history(spark, tables_dir), _lines(spark, tables_dir), _releases(spark, tables_dir))
+def _merged(spark, tables_dir, *columns: str) -> DataFrame:
+    """The merged history with its keys and ``columns``; by default all."""
+    tables = (_history(spark, tables_dir), _lines(spark, tables_dir), _releases(spark, tables_dir))
+    return merged_history(*tables, columns=columns) if columns else merged_history(*tables)
 
 
 def year_release_lines(spark: SparkSession, tables_dir: str, census_year: int) -> DataFrame:
@@ -126,59 +128,59 @@ def history_current_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def schools_per_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.schools_per_municipality(_merged(spark, tables_dir), _municipalities(spark, tables_dir))
+    return analytics.schools_per_municipality(_merged(spark, tables_dir, "CO_MUNICIPIO", "TP_SITUACAO_FUNCIONAMENTO"), _municipalities(spark, tables_dir))
 
 
 def enrolment_by_state_dependency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.enrolment_by_state_dependency(_merged(spark, tables_dir))
+    return analytics.enrolment_by_state_dependency(_merged(spark, tables_dir, "SG_UF", "TP_DEPENDENCIA", "QT_MAT_BAS"))
 
 
 def enrolment_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.enrolment_year_over_year(_merged(spark, tables_dir))
+    return analytics.enrolment_year_over_year(_merged(spark, tables_dir, "QT_MAT_BAS"))
 
 
 def top_municipalities_by_enrolment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.top_municipalities_by_enrolment(_merged(spark, tables_dir), k=10)
+    return analytics.top_municipalities_by_enrolment(_merged(spark, tables_dir, "CO_MUNICIPIO", "QT_MAT_BAS"), k=10)
 
 
 def school_lifespan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.school_lifespan(_merged(spark, tables_dir))
+    return analytics.school_lifespan(_merged(spark, tables_dir, "TP_SITUACAO_FUNCIONAMENTO"))
 
 
 def new_and_closed_schools(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.new_and_closed_schools(_merged(spark, tables_dir))
+    return analytics.new_and_closed_schools(_merged(spark, tables_dir, "TP_SITUACAO_FUNCIONAMENTO"))
 
 
 def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.status_transitions(_merged(spark, tables_dir))
+    return analytics.status_transitions(_merged(spark, tables_dir, "TP_SITUACAO_FUNCIONAMENTO"))
 
 
 def pupils_per_teacher(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.pupils_per_teacher(_merged(spark, tables_dir))
+    return analytics.pupils_per_teacher(_merged(spark, tables_dir, "CO_MUNICIPIO", "TP_SITUACAO_FUNCIONAMENTO", "QT_MAT_BAS", "QT_DOC_BAS"))
 
 
 def internet_access_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.internet_access_share(_merged(spark, tables_dir))
+    return analytics.internet_access_share(_merged(spark, tables_dir, "SG_UF", "TP_SITUACAO_FUNCIONAMENTO", "IN_INTERNET"))
 
 
 def rural_urban_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.rural_urban_share(_merged(spark, tables_dir))
+    return analytics.rural_urban_share(_merged(spark, tables_dir, "SG_UF", "TP_LOCALIZACAO"))
 
 
 def enrolment_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.enrolment_quantiles(_merged(spark, tables_dir))
+    return analytics.enrolment_quantiles(_merged(spark, tables_dir, "SG_UF", "TP_SITUACAO_FUNCIONAMENTO", "QT_MAT_BAS"))
 
 
 def enrolment_rank_within_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.enrolment_rank_within_state(_merged(spark, tables_dir))
+    return analytics.enrolment_rank_within_state(_merged(spark, tables_dir, "SG_UF", "TP_SITUACAO_FUNCIONAMENTO", "QT_MAT_BAS"))
 
 
 def municipality_year_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.municipality_year_matrix(_merged(spark, tables_dir), _municipalities(spark, tables_dir))
+    return analytics.municipality_year_matrix(_merged(spark, tables_dir, "CO_MUNICIPIO"), _municipalities(spark, tables_dir))
 
 
 def school_name_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.school_name_changes(_merged(spark, tables_dir))
+    return analytics.school_name_changes(_merged(spark, tables_dir, "NO_ENTIDADE"))
 
 
 def schools_missing_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,7 +213,7 @@ def stratified_school_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def school_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codes linked through shared (municipality, accent-free name) keys, by component."""
-    return identity.identity_clusters(_merged(spark, tables_dir))
+    return identity.identity_clusters(_merged(spark, tables_dir, "CO_MUNICIPIO", "NO_ENTIDADE"))
 
 
 def enrolment_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
