@@ -28,7 +28,8 @@ LATEST_STATE_TABLE = "census_schools_streamed"
 
 
 def _stream(spark, tables_dir):
-    return staged_line_stream(spark, tables_dir, file_glob="school_lines.parquet")
+    # A stream reads a folder or a pattern; the pattern also matches a table that is a single file.
+    return staged_line_stream(spark, f"{tables_dir.rstrip('/')}/school_lines[.]parquet")
 
 
 def run_ingest(spark: SparkSession, tables_dir: str, folder: str | None = None) -> str:

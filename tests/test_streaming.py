@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from helpers import spark_rows
 from tessera.operators.parse import parse_lines, quarantine_lines
+from tessera.plans.streams import stream_daily_line_counts
 from tessera.sources.tables import read_table
 from tessera.streaming.staged import daily_line_counts, ingested, staged_line_stream, start_daily_line_counts, start_ingest
 
@@ -19,6 +20,12 @@ def _feed(lines, folder, name, condition):
     os.rename(f"{staging}/{part}", f"{folder}/{name}.parquet")
 
 
+def _table_of_files(spark, odd, folder):
+    """The odd tables with their staged lines split over several files."""
+    read_table(spark, odd, "census_releases").write.parquet(f"{folder}/census_releases.parquet")
+    read_table(spark, odd, "school_lines").repartition(3).write.parquet(f"{folder}/school_lines.parquet")
+
+
 def test_ingest_survives_restart_and_replays(spark, odd, scratch_dir):
     lines = read_table(spark, odd, "school_lines")
     releases = read_table(spark, odd, "census_releases")
@@ -49,3 +56,10 @@ def test_daily_line_counts_with_old_chunks_last(spark, odd, scratch_dir):
         .count()
     )
     assert spark_rows(daily_line_counts(spark, f"{scratch_dir}/counts")) == spark_rows(want)
+
+
+def test_daily_line_counts_of_a_table_in_several_files(spark, odd, scratch_dir):
+    _table_of_files(spark, odd, scratch_dir)
+    counts = spark_rows(stream_daily_line_counts(spark, scratch_dir))
+    assert len(counts) > 1
+    assert counts == spark_rows(stream_daily_line_counts(spark, odd))
