@@ -5,8 +5,10 @@ import os
 from pyspark.sql import functions as F
 
 from helpers import spark_rows
+from tessera.operators.current import current_census
 from tessera.operators.parse import parse_lines, quarantine_lines
-from tessera.plans.streams import stream_daily_line_counts
+from tessera.plans.streams import stream_daily_line_counts, stream_latest_school_state
+from tessera.sources.layout import SCHOOL_FIELD_NAMES
 from tessera.sources.tables import read_table
 from tessera.streaming.staged import daily_line_counts, ingested, staged_line_stream, start_daily_line_counts, start_ingest
 
@@ -20,10 +22,10 @@ def _feed(lines, folder, name, condition):
     os.rename(f"{staging}/{part}", f"{folder}/{name}.parquet")
 
 
-def _table_of_files(spark, odd, folder):
-    """The odd tables with their staged lines split over several files."""
-    read_table(spark, odd, "census_releases").write.parquet(f"{folder}/census_releases.parquet")
-    read_table(spark, odd, "school_lines").repartition(3).write.parquet(f"{folder}/school_lines.parquet")
+def _table_of_files(spark, tables, folder):
+    """The tables with their staged lines split over several files."""
+    read_table(spark, tables, "census_releases").write.parquet(f"{folder}/census_releases.parquet")
+    read_table(spark, tables, "school_lines").repartition(3).write.parquet(f"{folder}/school_lines.parquet")
 
 
 def test_ingest_survives_restart_and_replays(spark, odd, scratch_dir):
@@ -63,3 +65,11 @@ def test_daily_line_counts_of_a_table_in_several_files(spark, odd, scratch_dir):
     counts = spark_rows(stream_daily_line_counts(spark, scratch_dir))
     assert len(counts) > 1
     assert counts == spark_rows(stream_daily_line_counts(spark, odd))
+
+
+def test_latest_state_of_a_table_in_several_files(spark, sf001, scratch_dir):
+    _table_of_files(spark, sf001, scratch_dir)
+    want = current_census(read_table(spark, sf001, "school_lines"), read_table(spark, sf001, "census_releases"))
+    rows = spark_rows(stream_latest_school_state(spark, scratch_dir))
+    assert len(rows) > 100
+    assert rows == spark_rows(want.select(*SCHOOL_FIELD_NAMES, "release_id"))
