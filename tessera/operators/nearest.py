@@ -2,10 +2,12 @@
 
 Places are points on the unit sphere in three dimensions, where a cell's neighbours are
 the same everywhere, at the poles and across the date line too.  A place is compared
-with the targets of its own cell and the 26 around it.  If one lies within a cell's
-width, no target outside these cells can be nearer, and the place is settled.  The
-others are taken up again with cells four times as wide.  Schools with the same
-coordinates are one place, so a position that many share is searched once.
+with the targets of all cells within half a cell's width.  If one lies that near, no
+target outside these cells can be nearer, and the place is settled.  The others are
+taken up again with cells four times as wide.  The first cells are so small that even
+in a large city they hold few schools: wider ones are only searched around places with
+nothing near.  Schools with the same coordinates are one place, so a position that many
+share is searched once.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from tessera.plans.workspace import materialize
 
 EARTH_KM = 6371.0
-FIRST_CELL_KM = 4.0
+FIRST_REACH_KM = 0.125
 GROWTH = 4
 
 
@@ -27,10 +29,28 @@ def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column)
     return 2 * EARTH_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
 
 
-def _cell(at: Column, width: float, steps: int = 0) -> list[Column]:
-    """The cell of a point, as whole numbers; with ``steps``, ranges of cells around it."""
-    own = [F.floor(at[axis] / width) for axis in ("x", "y", "z")]
-    return [F.sequence(c - steps, c + steps) for c in own] if steps else own
+def _cell(at: Column, reach: float) -> list[Column]:
+    """The cell of a point, as whole numbers; cells are twice as wide as ``reach``."""
+    return [F.floor(at[axis] / (2 * reach)) for axis in ("x", "y", "z")]
+
+
+def _cells(at: Column, reach: float) -> list[Column]:
+    """Along each axis, the cells within ``reach`` of a point."""
+    cell = lambda axis, step: F.floor((at[axis] + step) / (2 * reach))
+    return [F.sequence(cell(axis, -reach), cell(axis, reach)) for axis in ("x", "y", "z")]
+
+
+def _pairs(places: DataFrame, targets: DataFrame, reach: float) -> DataFrame:
+    """Each place with every target of the cells within ``reach``, and their distance."""
+    x, y, z = _cells(F.col("at"), reach)
+    around = places.select("group", "lat", "lon", F.explode(x).alias("x"), y.alias("ys"), z.alias("zs"))
+    around = around.select("group", "lat", "lon", "x", F.explode("ys").alias("y"), "zs")
+    around = around.select("group", "lat", "lon", "x", "y", F.explode("zs").alias("z"))
+    cells = targets.select("group", F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"), "id", *(
+        c.alias(axis) for c, axis in zip(_cell(F.col("at"), reach), "xyz", strict=True)
+    ))
+    distance = great_circle_km(F.col("lat"), F.col("lon"), F.col("t_lat"), F.col("t_lon"))
+    return around.join(cells, ["group", "x", "y", "z"]).select("group", "lat", "lon", F.struct(distance.alias("km"), "id").alias("best"))
 
 
 def nearest(places: DataFrame, targets: DataFrame) -> DataFrame:
@@ -44,25 +64,17 @@ def nearest(places: DataFrame, targets: DataFrame) -> DataFrame:
     unique = targets.groupBy("group", "lat", "lon").agg(F.min("id").alias("id")).withColumn("at", point)
     unique = materialize(unique, "nearest")
     rest = places.select("group", "lat", "lon").distinct().join(unique.select("group").distinct(), "group", "left_semi")
-    rest, width, found = materialize(rest.withColumn("at", point), "nearest"), FIRST_CELL_KM / EARTH_KM, None
+    rest, reach, found = materialize(rest.withColumn("at", point), "nearest"), FIRST_REACH_KM / EARTH_KM, None
     while not rest.isEmpty():
-        x, y, z = _cell(F.col("at"), width, 1)
-        around = rest.select("group", "lat", "lon", F.explode(x).alias("x"), y.alias("ys"), z.alias("zs"))
-        around = around.select("group", "lat", "lon", "x", F.explode("ys").alias("y"), "zs")
-        around = around.select("group", "lat", "lon", "x", "y", F.explode("zs").alias("z"))
-        cells = unique.select("group", F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"), "id", *(
-            c.alias(axis) for c, axis in zip(_cell(F.col("at"), width), "xyz", strict=True)
-        ))
-        distance = great_circle_km(F.col("lat"), F.col("lon"), F.col("t_lat"), F.col("t_lon"))
-        pairs = around.join(cells, ["group", "x", "y", "z"]).select("group", "lat", "lon", F.struct(distance.alias("km"), "id").alias("best"))
+        pairs = _pairs(rest, unique, reach)
         best = pairs.groupBy("group", "lat", "lon").agg(F.min("best").alias("best"))
-        # A straight line is never longer than the arc, so a target outside these cells is more than a width away.
-        # On cells wider than the sphere every target has been seen.
-        sure = (F.col("best.km") < width * EARTH_KM * 0.999) if width < 2 else F.lit(True)
+        # A straight line is never longer than the arc, so a target outside these cells is out of reach.
+        # Where the whole sphere is within reach, every target has been seen.
+        sure = (F.col("best.km") < reach * EARTH_KM * 0.999) if reach < 2 else F.lit(True)
         settled = materialize(best.where(sure), "nearest")
         found = settled if found is None else found.union(settled)
         rest = materialize(rest.join(settled, ["group", "lat", "lon"], "left_anti"), "nearest")
-        width *= GROWTH
+        reach *= GROWTH
     none = unique.select("group", "lat", "lon", F.struct(F.lit(0.0).alias("km"), "id").alias("best")).limit(0)
     found = none if found is None else found
     return found.select("group", "lat", "lon", F.col("best.id").alias("target"), F.col("best.km").alias("distance_km"))

@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from tessera.operators import nearest
 from tessera.operators.current import current_census
 from tessera.operators.nearest import nearest_secondary_schools
 from tessera.plans.census import nearest_secondary_school
@@ -67,3 +68,19 @@ def test_equal_coordinates_give_the_smaller_code(spark):
 def test_current_census(spark, sf001):
     current = current_census(read_table(spark, sf001, "school_lines"), read_table(spark, sf001, "census_releases"))
     _check(nearest_secondary_school(spark, sf001).collect(), [r.asDict() for r in current.collect()])
+
+
+def test_a_dense_city_makes_few_pairs(spark, monkeypatch):
+    """4,000 made-up schools within some ten kilometres are not all compared with each other."""
+    rng, pairs, compared = random.Random(5), nearest._pairs, []
+
+    def counted(*args):
+        found = pairs(*args)
+        compared.append(found.count())
+        return found
+
+    monkeypatch.setattr(nearest, "_pairs", counted)
+    rows = [(2020, school, rng.uniform(-10.05, -9.95), rng.uniform(-50.05, -49.95), 5, school % 2, 1) for school in range(4000)]
+    found = nearest_secondary_schools(spark.createDataFrame(rows, KINDS))
+    assert found.where("nearest_school is not null").count() == 2000
+    assert sum(compared) < 100 * 2000
