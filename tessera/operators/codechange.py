@@ -32,12 +32,11 @@ def trigrams(name: Column) -> Column:
     return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(name) - 2), lambda i: F.substring(name, i, F.lit(3))))
 
 
-def _cells(lat: Column, lon: Column) -> list[Column]:
-    """Along each axis of space, the cells within ``MAX_KM`` of a point on the globe."""
+def _point(lat: Column, lon: Column) -> Column:
+    """A point on the globe in space, in kilometres from its centre."""
     lat, lon = F.radians(lat), F.radians(lon)
-    at = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    cell = lambda km: F.floor(km / CELL_KM)
-    return [F.sequence(cell(x * EARTH_KM - MAX_KM), cell(x * EARTH_KM + MAX_KM)) for x in at]
+    axes = {"px": F.cos(lat) * F.cos(lon), "py": F.cos(lat) * F.sin(lon), "pz": F.sin(lat)}
+    return F.struct(*((at * EARTH_KM).alias(name) for name, at in axes.items()))
 
 
 def _lives(rows: DataFrame) -> DataFrame:
@@ -53,16 +52,19 @@ def _lives(rows: DataFrame) -> DataFrame:
     )
 
 
-def _postings(ends: DataFrame, counts: DataFrame) -> DataFrame:
-    """``name, lat, lon, year, code`` once for each nearby cell and each of the name's rarest trigrams."""
+def _postings(ends: DataFrame, counts: DataFrame, reach: float) -> DataFrame:
+    """``ends`` with their points, once for each cell within ``reach`` and each of the name's rarest trigrams."""
     grams = ends.select("name").distinct().select("name", F.explode(trigrams(F.col("name"))).alias("gram"))
     ordered = grams.join(F.broadcast(counts), "gram").groupBy("name").agg(F.sort_array(F.collect_list(F.struct("n", "gram"))).alias("grams"))
     size = F.size("grams")
-    rarest = ordered.select("name", F.slice("grams", F.lit(1), size - F.ceil(size * SIMILARITY).cast("int") + 1)["gram"].alias("grams"))
-    x, y, z = _cells(F.col("lat"), F.col("lon"))
-    placed = ends.select("*", F.explode(x).alias("x"), y.alias("ys"), z.alias("zs"))
-    placed = placed.select("*", F.explode("ys").alias("y")).select("*", F.explode("zs").alias("z")).drop("ys", "zs")
-    return placed.join(rarest, "name").select("*", F.explode("grams").alias("gram")).drop("grams")
+    rarest = ordered.select("name", size.alias("size"), F.slice("grams", F.lit(1), size - F.ceil(size * SIMILARITY).cast("int") + 1)["gram"].alias("grams"))
+    placed = ends.withColumn("at", _point(F.col("lat"), F.col("lon"))).select(*ends.columns, "at.*")
+    cell = lambda km: F.floor(km / CELL_KM)
+    for axis in "xyz":
+        at = F.col(f"p{axis}")
+        placed = placed.select("*", F.explode(F.sequence(cell(at - reach), cell(at + reach))).alias(axis))
+    rows = placed.join(rarest, "name").select("*", F.posexplode("grams").alias("before", "gram"))
+    return rows.withColumn("rest", F.col("size") - F.col("before")).drop("grams", "before")
 
 
 def code_changes(rows: DataFrame) -> DataFrame:
@@ -76,16 +78,24 @@ def code_changes(rows: DataFrame) -> DataFrame:
     lives = materialize(_lives(rows), "code_changes")
     end = lambda seen, year: lives.where(f"length({seen}.name) > 2").groupBy(f"{seen}.name", f"{seen}.lat", f"{seen}.lon", F.col(year).alias("year"))
     code = F.min("CO_ENTIDADE").alias("code")
-    begun, ended = end("begun", "first_year").agg(code), end("ended", "last_year").agg(code)
+    # Most codes are there from the first year to the last: nothing ended before them, and nothing began after them.
+    first_end, last_begin = lives.agg(F.min("last_year"), F.max("first_year")).first()
+    begun = end("begun", "first_year").agg(code).where(F.col("year") > F.lit(first_end))
+    ended = end("ended", "last_year").agg(code).where(F.col("year") < F.lit(last_begin))
     names = begun.select("name").union(ended.select("name"))
     # Plain names have 37 different characters, so there are at most 50,653 trigrams.
     counts = names.select(F.explode(trigrams(F.col("name"))).alias("gram")).groupBy("gram").agg(F.count("*").alias("n"))
     counts = materialize(counts, "code_changes")
 
-    before = _postings(ended, counts)
-    before = before.select("x", "y", "z", "gram", *(F.col(c).alias(f"old_{c}") for c in ("name", "lat", "lon", "year", "code")))
+    before = _postings(ended, counts, 0.0)
+    before = before.select("x", "y", "z", "gram", *(F.col(c).alias(f"old_{c}") for c in ("name", "lat", "lon", "year", "code", "px", "py", "pz", "size", "rest")))
+    # A straight line is never longer than the arc, and is quicker to compare.
+    straight = sum((F.col(c) - F.col(f"old_{c}")) * (F.col(c) - F.col(f"old_{c}")) for c in ("px", "py", "pz"))
+    near = (F.col("old_year") < F.col("year")) & (straight <= (MAX_KM * 1.001) ** 2)
+    # At the first trigram that two names share, all others that they share are still to come.
+    enough = F.least("rest", "old_rest") * (1 + SIMILARITY) >= (F.col("size") + F.col("old_size")) * SIMILARITY
     km = great_circle_km(F.col("lat"), F.col("lon"), F.col("old_lat"), F.col("old_lon"))
-    met = _postings(begun, counts).join(before, ["x", "y", "z", "gram"]).where("old_year < year").withColumn("km", km)
+    met = _postings(begun, counts, MAX_KM * 1.001).join(before, ["x", "y", "z", "gram"]).where(near & enough).withColumn("km", km)
     sides = ["name", "lat", "lon", "year"]
     pairs = met.where(F.col("km") <= MAX_KM).select(*sides, "old_name", "old_year", "old_code", "km").distinct()
     a, b = trigrams(F.col("name")), trigrams(F.col("old_name"))

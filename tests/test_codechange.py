@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+from tessera.operators import codechange
 from tessera.operators.codechange import MAX_KM, SIMILARITY, code_changes
 
 SCHEMA = "NU_ANO_CENSO int, CO_ENTIDADE long, NO_ENTIDADE string, NU_LATITUDE double, NU_LONGITUDE double"
@@ -68,3 +69,19 @@ def test_odd_rows(spark):
     assert (found.CO_ENTIDADE, found.first_year, found.previous_code, found.previous_last_year, found.similarity) == (2, 2017, 1, 2016, 1.0)
     assert 0.1 < found.distance_km < 0.12
     assert code_changes(df.limit(0)).count() == 0
+
+
+def test_schools_that_never_change_are_not_compared(spark, monkeypatch):
+    """One of 100 made-up neighbours goes on under a new code."""
+    postings, compared = codechange._postings, []
+
+    def counted(ends, *args):
+        compared.append(ends.count())
+        return postings(ends, *args)
+
+    monkeypatch.setattr(codechange, "_postings", counted)
+    lives = [(code, 2015, 2024) for code in range(99)] + [(200, 2015, 2019), (201, 2020, 2024)]
+    rows = [(year, code, f"ESCOLA {code % 100}", 1.0, 1.0) for code, *ends in lives for year in ends]
+    (found,) = code_changes(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert (found.CO_ENTIDADE, found.previous_code) == (201, 200)
+    assert compared == [1, 1]
