@@ -8,6 +8,7 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -58,6 +59,15 @@ def test_records_round_trip_in_document_order(spark, texts, scratch_dir):
     assert records.read_one(scratch_dir, row.part, row.offset, row.n_bytes)[0] == 5
 
 
+def test_words_are_encoded_once_whatever_mark_follows():
+    path = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder = records._encoder.__wrapped__(path.read_text(encoding="utf-8"))
+    work, asked = encoder.encode_new, []
+    encoder.encode_new = lambda chunks: asked.extend(chunks) or work(chunks)
+    encoder.encode(pa.array([" one one, one. two", " two, it's one's one!"]))
+    assert sorted(asked) == [b" it", b" one", b" two", b"!", b"'s", b",", b"."]
+
+
 def test_records_of_an_empty_table(spark, scratch_dir):
     docs = spark.createDataFrame([], "doc_id long, text string")
     index = records.write_records(docs, scratch_dir, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
