@@ -13,7 +13,8 @@ checkpoint folder, so a stopped query resumes where it left off.
   lines to two sinks.  Chunk headers are kept in a small side table because a
   chunk's header may arrive in an earlier batch than its data lines.
 * ``start_daily_line_counts`` counts lines per staging day and archive.
-* ``start_latest_state`` upserts each batch into the current census table.
+* ``start_latest_state`` upserts each batch into the current census table.  Lines that
+  arrive before their chunk's header wait for it.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.dedup import latest_by_key
-from tessera.operators.parse import LINE_KEYS, parse_lines, quarantine_lines
+from tessera.operators.parse import CHUNK_KEYS, LINE_KEYS, parse_lines, quarantine_lines
 from tessera.operators.releases import distinct_releases
 from tessera.plans.workspace import materialize, path_exists
 from tessera.sinks.tables import publish_table
@@ -61,6 +62,19 @@ def _new_lines(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
     return lines
 
 
+def _with_waiting(lines: DataFrame, batch_id: int, heads: DataFrame, waiting_dir: str) -> DataFrame:
+    """``lines`` and those of earlier batches whose chunk's header is among ``lines``.
+
+    ``heads`` are all headers so far.  The lines of chunks without one are added to ``waiting_dir``.
+    """
+    spark = lines.sparkSession
+    early = lines.join(heads.select(*CHUNK_KEYS), CHUNK_KEYS, "left_anti")
+    early.write.mode("overwrite").parquet(f"{waiting_dir}/batch_id={batch_id}")
+    waiting = spark.read.schema(lines.schema).parquet(waiting_dir).filter(F.col("batch_id") < batch_id).drop("batch_id")
+    now = lines.filter(F.col("line_no") == 1).select(*CHUNK_KEYS)
+    return lines.unionByName(waiting.join(now, CHUNK_KEYS, "left_semi"))
+
+
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
@@ -141,11 +155,10 @@ def start_latest_state(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = _new_lines(batch, batch_id, f"{headers_dir}_seen")
-        batch.filter(F.col("line_no") == 1).select(*LINE_KEYS, "line").write.mode("overwrite").parquet(
-            f"{headers_dir}/batch_id={batch_id}"
-        )
+        batch = _new_lines(batch, batch_id, f"{headers_dir}_seen").select(*LINE_KEYS, "line")
+        batch.filter(F.col("line_no") == 1).write.mode("overwrite").parquet(f"{headers_dir}/batch_id={batch_id}")
         heads = spark.read.parquet(headers_dir).select(*LINE_KEYS, "line")
+        batch = _with_waiting(batch, batch_id, heads, f"{headers_dir}_waiting")
         rel = materialize(distinct_releases(releases).select("archive", "release_id", "published_at"), "sides")
         parsed = parse_lines(batch, releases, dedupe=False, header_lines=heads).join(rel, "archive")
         rows = parsed.filter(F.col("NU_ANO_CENSO").isNotNull() & F.col("CO_ENTIDADE").isNotNull()).select(

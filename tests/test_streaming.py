@@ -10,7 +10,15 @@ from tessera.operators.parse import parse_lines, quarantine_lines
 from tessera.plans.streams import stream_daily_line_counts, stream_latest_school_state
 from tessera.sources.layout import SCHOOL_FIELD_NAMES
 from tessera.sources.tables import read_table
-from tessera.streaming.staged import daily_line_counts, ingested, staged_line_stream, start_daily_line_counts, start_ingest
+from tessera.streaming.staged import (
+    daily_line_counts,
+    ingested,
+    settle_releases,
+    staged_line_stream,
+    start_daily_line_counts,
+    start_ingest,
+    start_latest_state,
+)
 
 
 def _feed(lines, folder, name, condition):
@@ -73,3 +81,16 @@ def test_latest_state_of_a_table_in_several_files(spark, sf001, scratch_dir):
     rows = spark_rows(stream_latest_school_state(spark, scratch_dir))
     assert len(rows) > 100
     assert rows == spark_rows(want.select(*SCHOOL_FIELD_NAMES, "release_id"))
+
+
+def test_latest_state_with_headers_after_their_lines(spark, odd, scratch_dir):
+    lines, releases = (read_table(spark, odd, name) for name in ("school_lines", "census_releases"))
+    source, table = f"{scratch_dir}/source", "census_schools_late_headers"
+    early = (F.col("line_no") > 1) & (F.col("line_no") % 2 == 0)
+    for name, part in (("early", early), ("headers", F.col("line_no") == 1), ("rest", ~early)):
+        _feed(lines, source, name, part)
+        stream = staged_line_stream(spark, source)
+        start_latest_state(stream, releases, table, f"{scratch_dir}/headers", f"{scratch_dir}/ckpt").awaitTermination()
+    settle_releases(spark, table)
+    columns = [*SCHOOL_FIELD_NAMES, "release_id"]
+    assert spark_rows(spark.table(table).select(*columns)) == spark_rows(current_census(lines, releases).select(*columns))
