@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,3 +68,19 @@ def test_language_model_tells_words_of_a_group_apart(spark):
 def test_language_model_without_texts(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert language_model.score(empty, *language_model.fit(empty)).count() == 0
+
+
+def test_language_model_steps_stay_in_cache():
+    """A training step follows the gradient and never holds the probabilities of all its words at once."""
+    rng = np.random.default_rng(3)
+    classes = rng.integers(0, language_model.CLASSES, language_model.BATCH)
+    context = language_model.windows(classes, np.array([0, 700, len(classes)]))
+    network = language_model.Network.start(np.bincount(classes, minlength=language_model.CLASSES))
+    squares = language_model.Network(*map(np.zeros_like, network))
+    before = network.log_probabilities(context, classes).mean()
+    tracemalloc.start()
+    network.train(squares, context, classes)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * language_model.BATCH * language_model.CLASSES
+    assert network.log_probabilities(context, classes).mean() > before
