@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pyarrow as pa
+
 from tessera.llm.lines import deduplicate_lines
+from tessera.llm.linesketch import band_keys, least_hashes, parity_sketches
 
 
 def _grams(line):
@@ -93,3 +96,18 @@ def test_recall_on_real_lines(spark, data_root):
     assert len(pairs) > 30
     assert sum(max(pair) in gone for pair in pairs) >= 0.99 * len(pairs)
     assert gone <= {max(pair) for pair in pairs} | {min(pair) for pair in pairs}
+
+
+def test_sketches_of_many_lines_at_once():
+    """A line's sketch does not depend on the lines beside it, and counts its shingles exactly."""
+    rng = random.Random(6)
+    lines = ["".join(rng.choice("abcdefgh é😀") for _ in range(n)) for n in (1, 2, 3, 4, 5, 7, 8, 9, 11, 40, 300, 5000)]
+    lines += ["ab" * 3000, "0123456789" * 90]
+    units = [x.encode("utf-16-le") for x in lines]
+    together = pa.array(units, pa.binary())
+    assert parity_sketches(together).field("n").to_pylist() == [len(_grams(x)) for x in lines]
+    alone = [pa.array([u], pa.binary()) for u in units]
+    assert band_keys(together).to_pylist() == [band_keys(x).to_pylist()[0] for x in alone]
+    longer = [{u[i : i + 16] for i in range(0, max(1, len(u) - 15), 2)} for u in units]
+    assert [len(least_hashes(x)) for x in alone] == [min(36, len(s)) for s in longer]
+    assert band_keys(pa.array([], pa.binary())).to_pylist() == []
